@@ -78,19 +78,21 @@ def survey_object_rejected(obj: Column) -> Column:
             | to_long(fields["case_no"]).isNull())
 
 
-def _objects(messages: DataFrame, topic: str) -> DataFrame:
+def _objects(messages: DataFrame, topic: str, carry: list[str]) -> DataFrame:
     return (messages.where((F.col("topic") == topic) & F.col("value").isNotNull())
-            .select("topic", "partition_no", "offset_no",
+            .select("topic", "partition_no", "offset_no", *carry,
                     F.explode(json_array("value")).alias("obj"))
             .where(F.col("obj").isNotNull()))
 
 
-def parse_case_messages(messages: DataFrame, topic: str = CASE_TOPIC) -> DataFrame:
-    """Typed case rows, one per accepted object, with the message coordinates."""
-    objs = _objects(messages, topic)
+def parse_case_messages(messages: DataFrame, topic: str = CASE_TOPIC, carry: list[str] | None = None) -> DataFrame:
+    """Typed case rows, one per accepted object, with the message coordinates
+    (and any ``carry`` columns of the message)."""
+    carry = carry or []
+    objs = _objects(messages, topic, carry)
     f = F.from_json("obj", _string_struct(CASE_KEYS))
     typed = objs.select(
-        "topic", "partition_no", "offset_no",
+        "topic", "partition_no", "offset_no", *carry,
         to_long(f["case_no"]).alias("case_no"),
         to_timestamp_utc(f["create_timestamp"]).alias("create_timestamp"),
         to_timestamp_utc(f["last_modified_timestamp"]).alias("last_modified_timestamp"),
@@ -106,15 +108,17 @@ def parse_case_messages(messages: DataFrame, topic: str = CASE_TOPIC) -> DataFra
     )
     return (typed.where(~F.col("_missing") & F.col("case_no").isNotNull()
                         & F.col("last_modified_timestamp").isNotNull())
-            .select("topic", "partition_no", "offset_no", *CASE_COLUMNS))
+            .select("topic", "partition_no", "offset_no", *carry, *CASE_COLUMNS))
 
 
-def parse_survey_messages(messages: DataFrame, topic: str = SURVEY_TOPIC) -> DataFrame:
+def parse_survey_messages(messages: DataFrame, topic: str = SURVEY_TOPIC,
+                          carry: list[str] | None = None) -> DataFrame:
     """Survey rows with answers as text, one per accepted object."""
-    objs = _objects(messages, topic)
+    carry = carry or []
+    objs = _objects(messages, topic, carry)
     f = F.from_json("obj", _string_struct(SURVEY_KEYS))
     typed = objs.select(
-        "topic", "partition_no", "offset_no",
+        "topic", "partition_no", "offset_no", *carry,
         f["survey_id"].alias("survey_id"),
         to_long(f["case_no"]).alias("case_no"),
         to_timestamp_utc(f["survey_timestamp"]).alias("survey_timestamp"),

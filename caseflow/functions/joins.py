@@ -14,14 +14,16 @@ def has_at_most(df: DataFrame, max_rows: int) -> bool:
     return df.limit(max_rows + 1).count() <= max_rows
 
 
-def small_side(df: DataFrame, max_rows: int = BROADCAST_ROW_LIMIT) -> DataFrame:
+def small_side(df: DataFrame, max_rows: int = BROADCAST_ROW_LIMIT, bound: DataFrame | None = None) -> DataFrame:
     """Mark ``df`` for broadcast only after checking its row count.
 
-    Above the limit the frame is returned unchanged and the join stays a
-    shuffle join, which adaptive execution may still convert at run time from
-    measured sizes.
+    ``bound`` is a frame with at least as many rows as ``df`` (for example the
+    dimension table a key set was taken from); checking it instead avoids
+    evaluating ``df`` itself. Above the limit the frame is returned unchanged
+    and the join stays a shuffle join, which adaptive execution may still
+    convert at run time from measured sizes.
     """
-    return F.broadcast(df) if has_at_most(df, max_rows) else df
+    return F.broadcast(df) if has_at_most(bound if bound is not None else df, max_rows) else df
 
 
 def null_safe_on(left: DataFrame, right: DataFrame, keys: list[str]) -> Column:

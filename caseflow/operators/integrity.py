@@ -33,12 +33,12 @@ def flag_unique(df: DataFrame, keys: list[str], existing: DataFrame | None = Non
     ``existing`` are all rejected.
     """
     dup = repeated_keys(df, keys).withColumn("_dup", F.lit(True))
-    out = df.join(small_side(dup), keys, "left")
+    out = df.join(small_side(dup, bound=df), keys, "left")
     reason = (F.when(~_all_not_null(keys), F.lit(f"{rule} is NULL"))
                .when(F.col("_dup").isNotNull(), F.lit(f"{rule} repeated")))
     if existing is not None:
         stored = existing.select(*keys).distinct().withColumn("_stored", F.lit(True))
-        out = out.join(small_side(stored), keys, "left")
+        out = out.join(small_side(stored, bound=existing), keys, "left")
         reason = reason.when(F.col("_stored").isNotNull(), F.lit(f"{rule} already stored"))
     out = out.withColumn("_r", reason)
     prior = F.col("_reason") if "_reason" in df.columns else F.lit(None).cast("string")
@@ -53,12 +53,12 @@ def flag_repeated_value(df: DataFrame, column: str, existing: DataFrame | None =
     """
     dup = (df.where(F.col(column).isNotNull()).groupBy(column).count()
            .where(F.col("count") > 1).select(column, F.lit(True).alias("_dupv")))
-    out = df.join(small_side(dup), column, "left")
+    out = df.join(small_side(dup, bound=df), column, "left")
     reason = F.when(F.col("_dupv").isNotNull(), F.lit(f"{column} repeated"))
     if existing is not None:
         stored = (existing.select(column).where(F.col(column).isNotNull()).distinct()
                   .withColumn("_storedv", F.lit(True)))
-        out = out.join(small_side(stored), column, "left")
+        out = out.join(small_side(stored, bound=existing), column, "left")
         reason = reason.when(F.col("_storedv").isNotNull(), F.lit(f"{column} already stored"))
     else:
         out = out.withColumn("_storedv", F.lit(None))
@@ -76,7 +76,7 @@ def reference_flag(df: DataFrame, column: str, parent: DataFrame, parent_key: st
     """
     keys = (parent.select(F.col(parent_key).alias("_pk")).where(F.col("_pk").isNotNull())
             .distinct().withColumn("_hit", F.lit(True)))
-    joined = df.join(small_side(keys), df[column] == F.col("_pk"), "left")
+    joined = df.join(small_side(keys, bound=parent), df[column] == F.col("_pk"), "left")
     return (joined.withColumn(flag, F.col(column).isNotNull() & F.col("_hit").isNull())
             .drop("_pk", "_hit"))
 

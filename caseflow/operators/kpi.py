@@ -27,11 +27,17 @@ def priority_lookup(categories: DataFrame, priorities: DataFrame) -> DataFrame:
     return cat.join(small_side(pri), "_pk", "inner").drop("_pk")
 
 
-def with_priority(versions: DataFrame, lookup: DataFrame, how: str = "inner") -> DataFrame:
-    """Attach ``priority`` and ``severity`` through category and sub-category."""
+
+def with_priority(versions: DataFrame, lookup: DataFrame, how: str = "inner",
+                  bound: DataFrame | None = None) -> DataFrame:
+    """Attach ``priority`` and ``severity`` through category and sub-category.
+
+    ``bound`` (typically the category table) proves the lookup's size without
+    evaluating the lookup join itself.
+    """
     lk = small_side(lookup.select(F.col("category_key").alias("_ck"),
                                   F.col("sub_category_key").alias("_sk"),
-                                  "priority", "severity", F.lit(True).alias("_matched")))
+                                  "priority", "severity", F.lit(True).alias("_matched")), bound=bound)
     return (versions.join(lk, (versions["category"] == lk["_ck"])
                           & (versions["sub_category"] == lk["_sk"]), how)
             .drop("_ck", "_sk"))
@@ -57,14 +63,15 @@ def _fold(parts: list[tuple[str, DataFrame]], total_name: str, list_names: dict[
 
 
 def case_kpi_row(versions: DataFrame, lookup: DataFrame, as_of: dt.datetime,
-                 period: str) -> DataFrame:
+                 period: str, lookup_bound: DataFrame | None = None) -> DataFrame:
     """``all_cases, priority_wise_case_count, case_by_status, ts``.
 
     ``versions`` are fact versions with their time ``t``. Totals and priority
     counts are all-time; status counts cover ``period_start < t <= as_of``.
     """
     lo = period_start(period, as_of)
-    base = (with_priority(versions.select("category", "sub_category", "status", "t"), lookup, "left")
+    base = (with_priority(versions.select("category", "sub_category", "status", "t"), lookup, "left",
+                          lookup_bound)
             .select("priority", "status", in_window("t", lo, as_of).alias("_in")))
     # The three branches below share one shuffle (the exchange is reused).
     grouped = counts_by(base, ["priority", "status", "_in"], "n")

@@ -47,7 +47,7 @@ def case_kpi(spark: SparkSession, tables_dir: str, period: str, as_of=None,
     t = Tables(spark, tables_dir)
     run_at = resolve_as_of(as_of, t["case_versions"])
     row = case_kpi_row(fact_versions_at(t, run_at), priority_lookup(t["categories"], t["priorities"]),
-                       run_at, period)
+                       run_at, period, t["categories"])
     return write_kpi_row(new_warehouse(spark, "kpi", warehouse), f"case_kpi_{period}", row, run_at)
 
 
@@ -114,7 +114,8 @@ def batch_kpi_entry(spark: SparkSession, tables_dir: str, mode: str = "2", as_of
     run_at = resolve_as_of(as_of, t["case_versions"], t["survey_responses"])
     wh = new_warehouse(spark, "kpi", warehouse)
     case_row = write_kpi_row(wh, f"case_kpi_{period}", case_kpi_row(
-        fact_versions_at(t, run_at), priority_lookup(t["categories"], t["priorities"]), run_at, period), run_at)
+        fact_versions_at(t, run_at), priority_lookup(t["categories"], t["priorities"]), run_at, period,
+        t["categories"]), run_at)
     survey_row = write_kpi_row(wh, f"survey_kpi_{period}", survey_kpi_row(
         fact_surveys_at(t, run_at), run_at, period), run_at)
     return (case_row.join(survey_row, "ts")
@@ -135,7 +136,8 @@ def cases_by_priority(spark: SparkSession, tables_dir: str, as_of=None) -> DataF
     """Stored case versions per priority name, through category and sub-category."""
     t = Tables(spark, tables_dir)
     run_at = resolve_as_of(as_of, t["case_versions"])
-    joined = with_priority(fact_versions_at(t, run_at), priority_lookup(t["categories"], t["priorities"]))
+    joined = with_priority(fact_versions_at(t, run_at), priority_lookup(t["categories"], t["priorities"]),
+                           bound=t["categories"])
     return joined.groupBy("priority").agg(F.count(F.lit(1)).alias("total_cases"))
 
 
@@ -143,7 +145,8 @@ def cases_by_severity(spark: SparkSession, tables_dir: str, as_of=None) -> DataF
     """Stored case versions per priority name and severity."""
     t = Tables(spark, tables_dir)
     run_at = resolve_as_of(as_of, t["case_versions"])
-    joined = with_priority(fact_versions_at(t, run_at), priority_lookup(t["categories"], t["priorities"]))
+    joined = with_priority(fact_versions_at(t, run_at), priority_lookup(t["categories"], t["priorities"]),
+                           bound=t["categories"])
     return joined.groupBy("priority", "severity").agg(F.count(F.lit(1)).alias("total_cases"))
 
 

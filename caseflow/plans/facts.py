@@ -21,12 +21,33 @@ from caseflow.functions.times import in_window, midnight, ts_lit, utc
 from caseflow.operators import cases as case_ops
 from caseflow.operators import surveys as survey_ops
 from caseflow.plans.common import FEEDS, Tables, new_warehouse, resolve_as_of
-from caseflow.schemas import (CASE_COLUMNS, CASE_VERSION_KEY, FACT_CASE_COLUMNS,
-                              FACT_SURVEY_COLUMNS, LANDED_CASE_COLUMNS, SURVEY_COLUMNS)
+from caseflow.schemas import (CASE_COLUMNS, CASE_VERSION_KEY, FACT_CASE_COLUMNS, FACT_CASE_SCHEMA,
+                              FACT_SURVEY_COLUMNS, FACT_SURVEY_SCHEMA, LANDED_CASE_COLUMNS, SURVEY_COLUMNS)
 from caseflow.sources.tables import Warehouse
 
 FACT_CASE = "fact_case"
 FACT_SURVEY = "fact_survey"
+# Fact tables are partitioned by the UTC date they were stored on, so a reader of
+# the rows stored after a mark only lists and scans the partitions since then.
+LOAD_DATE = "load_date"
+
+
+def append_facts(wh: Warehouse, rows: DataFrame, name: str) -> None:
+    """Append fact rows partitioned by load date; the rebalance hint lets adaptive
+    execution cut one night's partition into evenly sized files."""
+    out = rows.withColumn(LOAD_DATE, F.to_date("row_insertion_dttm")).hint("rebalance", LOAD_DATE)
+    wh.append(out, name, partition_by=[LOAD_DATE])
+
+
+def read_facts(wh: Warehouse, name: str, after: dt.datetime | None = None) -> DataFrame:
+    """The stored fact rows, or only those stored after ``after`` (partition-pruned)."""
+    df = wh.read(name)
+    if df is None:
+        schema = FACT_CASE_SCHEMA if name == FACT_CASE else FACT_SURVEY_SCHEMA
+        return wh.spark.createDataFrame([], schema)
+    if after is not None:
+        df = df.where((F.col(LOAD_DATE) >= F.lit(utc(after).date())) & (F.col("row_insertion_dttm") > ts_lit(after)))
+    return df.drop(LOAD_DATE)
 
 
 @dataclass
@@ -81,18 +102,18 @@ def run_case_load(wh: Warehouse, landed: DataFrame, dims: dict[str, DataFrame],
     flagged = case_ops.with_reference_flags(case_ops.versions(delta), dims["employees"],
                                             dims["call_centers"], dims["categories"], dims["products"])
     accepted = flagged.where(~case_ops.any_bad_reference())
-    stored = wh.read(FACT_CASE)
-    if stored is not None:
+    if wh.read(FACT_CASE) is not None:
+        stored = read_facts(wh, FACT_CASE)
         accepted = accepted.join(stored.select(*CASE_VERSION_KEY),
                                  null_safe_on(accepted, stored, CASE_VERSION_KEY), "left_anti")
     rows = accepted.select(*CASE_COLUMNS, ts_lit(as_of).alias("row_insertion_dttm"))
-    wh.append(rows, FACT_CASE)
+    append_facts(wh, rows, FACT_CASE)
     if not stop_before_marks:
         advance_marks(wh, FACT_CASE, new_marks)
     dup_keys = (delta.groupBy(*CASE_VERSION_KEY).count().where(F.col("count") > 1).drop("count"))
     duplicates = delta.join(dup_keys, null_safe_on(delta, dup_keys, CASE_VERSION_KEY), "left_semi")
     orphans = flagged.where(case_ops.any_bad_reference())
-    return FactLoad(wh.read(FACT_CASE), duplicates, orphans, new_marks)
+    return FactLoad(read_facts(wh, FACT_CASE), duplicates, orphans, new_marks)
 
 
 def load_fact_case(spark: SparkSession, tables_dir: str, as_of=None, warehouse: str | None = None) -> DataFrame:
@@ -179,12 +200,12 @@ def run_survey_load(wh: Warehouse, landed: DataFrame, as_of: dt.datetime,
     marks = read_marks(wh, FACT_SURVEY)
     delta = feed_delta(landed, marks, as_of)
     new_marks = next_marks(delta)
-    chosen = survey_ops.new_surveys(survey_ops.select_surveys(delta), wh.read(FACT_SURVEY))
+    chosen = survey_ops.new_surveys(survey_ops.select_surveys(delta), read_facts(wh, FACT_SURVEY))
     rows = chosen.select(*SURVEY_COLUMNS, ts_lit(as_of).alias("row_insertion_dttm"))
-    wh.append(rows, FACT_SURVEY)
+    append_facts(wh, rows, FACT_SURVEY)
     if not stop_before_marks:
         advance_marks(wh, FACT_SURVEY, new_marks)
-    return FactLoad(wh.read(FACT_SURVEY), marks=new_marks)
+    return FactLoad(read_facts(wh, FACT_SURVEY), marks=new_marks)
 
 
 def load_fact_survey(spark: SparkSession, tables_dir: str, as_of=None, warehouse: str | None = None) -> DataFrame:

@@ -42,6 +42,11 @@ FACT_SURVEY_COLUMNS = SURVEY_COLUMNS + ["row_insertion_dttm"]
 
 MARK_COLUMNS = ["last_modified_date", "last_modified_ts"]
 
+FACT_CASE_SCHEMA = T.StructType([T.StructField(c, CASE_TYPES[c]) for c in CASE_COLUMNS]
+                                + [T.StructField("row_insertion_dttm", T.TimestampType())])
+FACT_SURVEY_SCHEMA = T.StructType([T.StructField(c, SURVEY_TYPES[c]) for c in SURVEY_COLUMNS]
+                                  + [T.StructField("row_insertion_dttm", T.TimestampType())])
+
 # The wide reporting table, in table order; case_create_date is the partition.
 WIDE_COLUMNS = [
     "case_no", "create_timestamp", "last_modified_timestamp", "created_employee_key",

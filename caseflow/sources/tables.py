@@ -11,6 +11,7 @@ from __future__ import annotations
 
 import datetime as dt
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -69,7 +70,11 @@ class Warehouse:
         """The stored table, or None when nothing was ever written to it."""
         if not self.exists(name):
             return None
-        return self.spark.read.format(fmt).load(self.path(name))
+        try:
+            return self.spark.read.format(fmt).load(self.path(name))
+        except AnalysisException:
+            # A partitioned table whose writes held no rows has no data files yet.
+            return None
 
     def append(self, df: DataFrame, name: str, fmt: str = "parquet",
                partition_by: list[str] | None = None) -> None:

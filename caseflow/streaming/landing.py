@@ -57,10 +57,14 @@ def start_case_landing(messages: DataFrame, landing: str, quarantine: str, check
     """Land the case topic; returns the running ``StreamingQuery``."""
 
     def handle(batch: DataFrame, batch_id: int) -> None:
-        cases = M.parse_case_messages(batch, carry=["_batch_ts"])
-        rows = cases.select(*CASE_COLUMNS, F.col("_batch_ts").alias("row_insertion_dttm"))
-        write_batch(rows, landing, batch_id)
-        write_batch(M.message_rejects(batch.where(F.col("topic") == CASE_TOPIC)), quarantine, batch_id)
+        batch.persist()  # read twice: accepted rows and quarantine
+        try:
+            cases = M.parse_case_messages(batch, carry=["_batch_ts"])
+            rows = cases.select(*CASE_COLUMNS, F.col("_batch_ts").alias("row_insertion_dttm"))
+            write_batch(rows, landing, batch_id)
+            write_batch(M.message_rejects(batch.where(F.col("topic") == CASE_TOPIC)), quarantine, batch_id)
+        finally:
+            batch.unpersist()
 
     return _start(messages, handle, checkpoint, trigger, available_now, name)
 
@@ -70,9 +74,13 @@ def start_survey_landing(messages: DataFrame, landing: str, quarantine: str, che
     """Land the survey topic; returns the running ``StreamingQuery``."""
 
     def handle(batch: DataFrame, batch_id: int) -> None:
-        surveys = M.parse_survey_messages(batch, carry=["_batch_ts"])
-        rows = surveys.select(*SURVEY_COLUMNS, F.col("_batch_ts").alias("row_insertion_dttm"))
-        write_batch(rows, landing, batch_id)
-        write_batch(M.message_rejects(batch.where(F.col("topic") == SURVEY_TOPIC)), quarantine, batch_id)
+        batch.persist()  # read twice: accepted rows and quarantine
+        try:
+            surveys = M.parse_survey_messages(batch, carry=["_batch_ts"])
+            rows = surveys.select(*SURVEY_COLUMNS, F.col("_batch_ts").alias("row_insertion_dttm"))
+            write_batch(rows, landing, batch_id)
+            write_batch(M.message_rejects(batch.where(F.col("topic") == SURVEY_TOPIC)), quarantine, batch_id)
+        finally:
+            batch.unpersist()
 
     return _start(messages, handle, checkpoint, trigger, available_now, name)

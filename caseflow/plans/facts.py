@@ -32,10 +32,17 @@ FACT_SURVEY = "fact_survey"
 LOAD_DATE = "load_date"
 
 
-def append_facts(wh: Warehouse, rows: DataFrame, name: str) -> None:
-    """Append fact rows partitioned by load date; the rebalance hint lets adaptive
-    execution cut one night's partition into evenly sized files."""
-    out = rows.withColumn(LOAD_DATE, F.to_date("row_insertion_dttm")).hint("rebalance", LOAD_DATE)
+def append_facts(wh: Warehouse, rows: DataFrame, name: str, many_dates: bool = False) -> None:
+    """Append fact rows partitioned by load date.
+
+    One run stores a single date, so each task writes one file and no extra
+    shuffle is needed. Writes spanning many dates (replays) get a rebalance
+    hint, so adaptive execution groups rows by date into evenly sized files
+    instead of every task writing a file per date.
+    """
+    out = rows.withColumn(LOAD_DATE, F.to_date("row_insertion_dttm"))
+    if many_dates:
+        out = out.hint("rebalance", LOAD_DATE)
     wh.append(out, name, partition_by=[LOAD_DATE])
 
 

@@ -25,6 +25,12 @@ def feed_preference() -> Column:
     return F.when(F.col("feed") == "realtime", 1).otherwise(0)
 
 
+def combine_feeds(daily: DataFrame, realtime: DataFrame) -> DataFrame:
+    """Rows of both landing feeds together, tagged with their feed; duplicates stay."""
+    return (daily.withColumn("feed", F.lit("daily"))
+            .unionByName(realtime.withColumn("feed", F.lit("realtime"))))
+
+
 def landed_between(landed: DataFrame, after: dt.datetime | None, until: dt.datetime | None) -> DataFrame:
     """Rows landed strictly after ``after`` and at or before ``until``."""
     return landed.where(in_window("row_insertion_dttm", after, until))

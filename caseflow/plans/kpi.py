@@ -123,6 +123,11 @@ def batch_kpi_entry(spark: SparkSession, tables_dir: str, mode: str = "2", as_of
                     "total_survey", "survey_resp_type_count", "ts"))
 
 
+def print_kpi(row: DataFrame) -> None:
+    """Print KPI rows untruncated (the lists can be long)."""
+    row.show(truncate=False)
+
+
 # Breakdowns ------------------------------------------------------------------------------
 
 def total_cases(spark: SparkSession, tables_dir: str, as_of=None) -> DataFrame:

@@ -113,7 +113,7 @@ def run_case_load(wh: Warehouse, landed: DataFrame, dims: dict[str, DataFrame],
         stored = read_facts(wh, FACT_CASE)
         accepted = accepted.join(stored.select(*CASE_VERSION_KEY),
                                  null_safe_on(accepted, stored, CASE_VERSION_KEY), "left_anti")
-    rows = accepted.select(*CASE_COLUMNS, ts_lit(as_of).alias("row_insertion_dttm"))
+    rows = accepted.select(*CASE_COLUMNS, ts_lit(as_of).alias("row_insertion_dttm"), F.col("t").alias("landed_at"))
     append_facts(wh, rows, FACT_CASE)
     if not stop_before_marks:
         advance_marks(wh, FACT_CASE, new_marks)
@@ -208,7 +208,8 @@ def run_survey_load(wh: Warehouse, landed: DataFrame, as_of: dt.datetime,
     delta = feed_delta(landed, marks, as_of)
     new_marks = next_marks(delta)
     chosen = survey_ops.new_surveys(survey_ops.select_surveys(delta), read_facts(wh, FACT_SURVEY))
-    rows = chosen.select(*SURVEY_COLUMNS, ts_lit(as_of).alias("row_insertion_dttm"))
+    rows = chosen.select(*SURVEY_COLUMNS, ts_lit(as_of).alias("row_insertion_dttm"),
+                         F.col("row_insertion_dttm").alias("landed_at"))
     append_facts(wh, rows, FACT_SURVEY)
     if not stop_before_marks:
         advance_marks(wh, FACT_SURVEY, new_marks)
@@ -232,6 +233,19 @@ def fact_survey_rerun(spark: SparkSession, tables_dir: str, as_of=None, warehous
     return run_survey_load(wh, landed, run_at).stored.select(*FACT_SURVEY_COLUMNS)
 
 
+def stored_versions(wh: Warehouse, as_of: dt.datetime) -> DataFrame:
+    """Case versions stored by ``as_of`` with their first landing time ``t``,
+    read from the fact table (already one row per version)."""
+    return (read_facts(wh, FACT_CASE).where(F.col("row_insertion_dttm") <= ts_lit(as_of))
+            .withColumnRenamed("landed_at", "t"))
+
+
+def stored_surveys(wh: Warehouse, as_of: dt.datetime) -> DataFrame:
+    """Surveys stored by ``as_of`` with the landing time ``t`` of their row."""
+    return (read_facts(wh, FACT_SURVEY).where(F.col("row_insertion_dttm") <= ts_lit(as_of))
+            .withColumnRenamed("landed_at", "t"))
+
+
 # Declarative forms used by reports and KPIs -----------------------------------------------
 
 def fact_versions_at(t: Tables, as_of: dt.datetime) -> DataFrame:

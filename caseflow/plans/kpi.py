@@ -22,7 +22,7 @@ from caseflow.functions.times import in_window, period_start, ts_lit
 from caseflow.operators import cases as case_ops
 from caseflow.operators.kpi import case_kpi_row, priority_lookup, survey_kpi_row, with_priority
 from caseflow.plans.common import Tables, new_warehouse, resolve_as_of
-from caseflow.plans.facts import fact_surveys_at, fact_versions_at
+from caseflow.plans.facts import fact_surveys_at, fact_versions_at, stored_surveys, stored_versions
 from caseflow.sources.keyed import KeyedTable
 from caseflow.sources.tables import Warehouse
 
@@ -60,6 +60,18 @@ def survey_kpi(spark: SparkSession, tables_dir: str, period: str, as_of=None,
     return write_kpi_row(new_warehouse(spark, "kpi", warehouse), f"survey_kpi_{period}", row, run_at)
 
 
+def run_kpis(wh: Warehouse, categories: DataFrame, priorities: DataFrame, period: str,
+             as_of: dt.datetime) -> tuple[DataFrame, DataFrame]:
+    """The production KPI step: both rows from the stored fact tables of ``wh``
+    (no landing history is re-read or de-duplicated), written to the period
+    tables and returned as stored."""
+    case_row = case_kpi_row(stored_versions(wh, as_of), priority_lookup(categories, priorities), as_of,
+                            period, categories)
+    survey_row = survey_kpi_row(stored_surveys(wh, as_of), as_of, period)
+    return (write_kpi_row(wh, f"case_kpi_{period}", case_row, as_of),
+            write_kpi_row(wh, f"survey_kpi_{period}", survey_row, as_of))
+
+
 def case_kpi_hour(spark: SparkSession, tables_dir: str, as_of=None) -> DataFrame:
     """Case KPI over the last hour."""
     return case_kpi(spark, tables_dir, "hour", as_of)

@@ -42,10 +42,14 @@ FACT_SURVEY_COLUMNS = SURVEY_COLUMNS + ["row_insertion_dttm"]
 
 MARK_COLUMNS = ["last_modified_date", "last_modified_ts"]
 
+# Stored fact rows also keep ``landed_at``: the landing time of the row their
+# content came from, so period KPIs can read the stored facts directly.
 FACT_CASE_SCHEMA = T.StructType([T.StructField(c, CASE_TYPES[c]) for c in CASE_COLUMNS]
-                                + [T.StructField("row_insertion_dttm", T.TimestampType())])
+                                + [T.StructField("row_insertion_dttm", T.TimestampType()),
+                                   T.StructField("landed_at", T.TimestampType())])
 FACT_SURVEY_SCHEMA = T.StructType([T.StructField(c, SURVEY_TYPES[c]) for c in SURVEY_COLUMNS]
-                                  + [T.StructField("row_insertion_dttm", T.TimestampType())])
+                                  + [T.StructField("row_insertion_dttm", T.TimestampType()),
+                                     T.StructField("landed_at", T.TimestampType())])
 
 # The wide reporting table, in table order; case_create_date is the partition.
 WIDE_COLUMNS = [

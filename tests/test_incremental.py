@@ -112,3 +112,16 @@ def test_delta_since_mark_excludes_the_mark(spark, tables_dir):
     assert sorted(r["case_no"] for r in got.collect()) == [3, 5]
     everything = facts.case_delta_since_mark(spark, tables_dir, "daily", mark=None, as_of="2024-01-06 00:00:00")
     assert everything.where(F.col("case_no") == 2).count() == 1
+
+
+def test_kpis_from_stored_facts_equal_kpis_from_landing(spark, tables_dir, tmp_path):
+    from caseflow.plans.kpi import case_kpi, run_kpis, survey_kpi
+    t = setup(spark, tables_dir)
+    wh = Warehouse(spark, str(tmp_path / "wh"))
+    as_of = ts("2024-01-04 12:00:00")
+    run_case_load(wh, t["case_versions"], t.fact_dimensions(), as_of)
+    run_survey_load(wh, t["survey_responses"], as_of)
+    for period in ("hour", "day", "week", "month"):
+        case_row, survey_row = run_kpis(wh, t["categories"], t["priorities"], period, as_of)
+        assert rows_of(case_row) == rows_of(case_kpi(spark, tables_dir, period, as_of))
+        assert rows_of(survey_row) == rows_of(survey_kpi(spark, tables_dir, period, as_of))

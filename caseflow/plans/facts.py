@@ -162,8 +162,13 @@ def fact_case_orphans(spark: SparkSession, tables_dir: str) -> DataFrame:
             .select("case_no", "last_modified_timestamp", "feed", *case_ops.REFERENCE_FLAGS))
 
 
-def landing_high_water_marks(spark: SparkSession, tables_dir: str, as_of=None) -> DataFrame:
-    """Per landing source and feed: the latest landing time at or before ``as_of``."""
+def landing_high_water_marks(spark: SparkSession, tables_dir: str, as_of=None,
+                             warehouse: str | None = None) -> DataFrame:
+    """Per landing source and feed: the latest landing time at or before ``as_of``.
+
+    The marks are also recorded in the warehouse's mark tables, where a mark
+    only moves forward (a feed with no rows keeps its mark absent).
+    """
     t = Tables(spark, tables_dir)
     cases, surveys = t["case_versions"], t["survey_responses"]
     run_at = resolve_as_of(as_of, cases, surveys)
@@ -174,7 +179,15 @@ def landing_high_water_marks(spark: SparkSession, tables_dir: str, as_of=None) -
                 .select(F.lit(source).alias("source"), "feed",
                         F.to_date("last_modified_ts").alias("last_modified_date"), "last_modified_ts"))
 
-    return marks(cases, "case").unionByName(marks(surveys, "survey"))
+    computed = marks(cases, "case").unionByName(marks(surveys, "survey"))
+    wh = new_warehouse(spark, "marks", warehouse)
+    for r in computed.collect():  # one row per source and feed
+        name = f"landing_{r['source']}__{r['feed']}"
+        current = wh.read_mark(name)
+        new = utc(r["last_modified_ts"])
+        if current is None or new > utc(current):
+            wh.advance_mark(name, new)
+    return computed
 
 
 def case_delta_since_mark(spark: SparkSession, tables_dir: str, feed: str = "daily",

@@ -26,6 +26,24 @@ def small_side(df: DataFrame, max_rows: int = BROADCAST_ROW_LIMIT, bound: DataFr
     return F.broadcast(df) if has_at_most(bound if bound is not None else df, max_rows) else df
 
 
+# Largest set of single-column keys shipped whole to every task (a few tens of MB).
+KEY_BROADCAST_LIMIT = 2_000_000
+
+
+def restrict_to_keys(big: DataFrame, keys: DataFrame, column: str,
+                     max_keys: int = KEY_BROADCAST_LIMIT) -> DataFrame:
+    """Rows of ``big`` whose ``column`` occurs in ``keys`` (a one-column frame),
+    filtered map-side with a broadcast semi-join when the distinct keys are
+    proven few; otherwise ``big`` unchanged (the later join matches anyway).
+
+    Used so that a small nightly delta does not shuffle a whole history table.
+    """
+    distinct = keys.select(column).where(F.col(column).isNotNull()).distinct()
+    if has_at_most(distinct, max_keys):
+        return big.join(F.broadcast(distinct), column, "left_semi")
+    return big
+
+
 def null_safe_on(left: DataFrame, right: DataFrame, keys: list[str]) -> Column:
     """Join condition matching equal keys, NULL equal to NULL."""
     cond = None

@@ -16,7 +16,7 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from caseflow.functions.joins import null_safe_on
+from caseflow.functions.joins import null_safe_on, restrict_to_keys
 from caseflow.functions.times import in_window, midnight, ts_lit, utc
 from caseflow.operators import cases as case_ops
 from caseflow.operators import surveys as survey_ops
@@ -110,8 +110,8 @@ def run_case_load(wh: Warehouse, landed: DataFrame, dims: dict[str, DataFrame],
                                             dims["call_centers"], dims["categories"], dims["products"])
     accepted = flagged.where(~case_ops.any_bad_reference())
     if wh.read(FACT_CASE) is not None:
-        stored = read_facts(wh, FACT_CASE)
-        accepted = accepted.join(stored.select(*CASE_VERSION_KEY),
+        stored = restrict_to_keys(read_facts(wh, FACT_CASE).select(*CASE_VERSION_KEY), delta, "case_no")
+        accepted = accepted.join(stored,
                                  null_safe_on(accepted, stored, CASE_VERSION_KEY), "left_anti")
     rows = accepted.select(*CASE_COLUMNS, ts_lit(as_of).alias("row_insertion_dttm"), F.col("t").alias("landed_at"))
     append_facts(wh, rows, FACT_CASE)
@@ -220,7 +220,9 @@ def run_survey_load(wh: Warehouse, landed: DataFrame, as_of: dt.datetime,
     marks = read_marks(wh, FACT_SURVEY)
     delta = feed_delta(landed, marks, as_of)
     new_marks = next_marks(delta)
-    chosen = survey_ops.new_surveys(survey_ops.select_surveys(delta), read_facts(wh, FACT_SURVEY))
+    candidates = survey_ops.select_surveys(delta)
+    stored = restrict_to_keys(read_facts(wh, FACT_SURVEY).select("case_no"), delta, "case_no")
+    chosen = survey_ops.new_surveys(candidates, stored)
     rows = chosen.select(*SURVEY_COLUMNS, ts_lit(as_of).alias("row_insertion_dttm"),
                          F.col("row_insertion_dttm").alias("landed_at"))
     append_facts(wh, rows, FACT_SURVEY)

@@ -465,3 +465,28 @@ SELECT 'day' AS period, (SELECT count(*) FROM fv) AS all_cases,
  (SELECT {_packed("sentiment || ':' || n")} FROM (SELECT {SENTIMENT} AS sentiment, count(*) AS n FROM fs, runat
    WHERE t > {PERIOD_START['day']} AND t <= runat.a GROUP BY 1)) AS survey_resp_type_count,
  (SELECT a FROM runat) AS ts"""
+
+
+def _keyed(table: str, written: str, visible_keys: str) -> str:
+    return f"SELECT '{table}' AS table, ({written}) AS rows_written, (SELECT count(*) FROM ({visible_keys})) AS rows_visible"
+
+
+_CASE_MSG_KEYS = "(" + _with(TM, _objects("crm.cases")) + "SELECT case_no, last_modified_timestamp FROM (" \
+    + case_message_rows() + "))"
+_SURVEY_MSG_KEYS = "(" + _with(TM, _objects("crm.surveys")) + "SELECT survey_id, case_no FROM (" \
+    + survey_message_rows() + "))"
+
+QUERIES["kpi_rows_to_keyed_store"] = _with(CV, SR) + " UNION ALL ".join([
+    _keyed("case_daily", "SELECT count(*) FROM cv WHERE feed = 'daily'",
+           "SELECT DISTINCT case_no, last_modified_timestamp FROM cv WHERE feed = 'daily'"),
+    _keyed("case_realtime", f"SELECT (SELECT count(*) FROM cv WHERE feed = 'realtime') + (SELECT count(*) FROM {_CASE_MSG_KEYS})",
+           "SELECT case_no, last_modified_timestamp FROM cv WHERE feed = 'realtime' UNION "
+           f"SELECT case_no, last_modified_timestamp FROM {_CASE_MSG_KEYS}"),
+    _keyed("survey_daily", "SELECT count(*) FROM sr WHERE feed = 'daily'",
+           "SELECT DISTINCT survey_id, case_no FROM sr WHERE feed = 'daily'"),
+    _keyed("survey_realtime", f"SELECT (SELECT count(*) FROM sr WHERE feed = 'realtime') + (SELECT count(*) FROM {_SURVEY_MSG_KEYS})",
+           "SELECT survey_id, case_no FROM sr WHERE feed = 'realtime' UNION "
+           f"SELECT survey_id, case_no FROM {_SURVEY_MSG_KEYS}"),
+    "SELECT 'case_kpi_day', 1, 1",
+    "SELECT 'survey_kpi_day', 1, 1",
+])

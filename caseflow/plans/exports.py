@@ -77,12 +77,14 @@ def kpi_rows_to_keyed_store(spark: SparkSession, tables_dir: str, root: str | No
                                                 priority_lookup(t["categories"], t["priorities"]),
                                                 as_of, "day", t["categories"])))
     writes.append(("survey_kpi_day", survey_kpi_row(fact_surveys_at(t, as_of), as_of, "day")))
-    written: dict[str, int] = {}
     for seq, (table, rows) in enumerate(writes):
-        store = keyed_store(spark, root, table, fmt, **options)
-        store.write(rows, seq=seq)
-        written[table] = written.get(table, 0) + store.raw().where(F.col("_write_seq") == seq).count() \
-            if not store.native else written.get(table, 0)
-    out = [(table, written[table], keyed_store(spark, root, table, fmt, **options).read().count())
-           for table in KEYED_TABLES]
-    return spark.createDataFrame(out, "table string, rows_written long, rows_visible long")
+        keyed_store(spark, root, table, fmt, **options).write(rows, seq=seq)
+    summaries = []
+    for table, keys in KEYED_TABLES.items():
+        raw = keyed_store(spark, root, table, fmt, **options).raw()
+        summaries.append(raw.agg(F.lit(table).alias("table"), F.count(F.lit(1)).alias("rows_written"),
+                                 F.count_distinct(F.struct(*keys)).alias("rows_visible")))
+    out = summaries[0]
+    for s in summaries[1:]:
+        out = out.unionByName(s)
+    return out

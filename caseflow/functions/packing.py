@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 
@@ -17,3 +17,11 @@ def count_label(labels: list[Column], count: Column, seps: list[str]) -> Column:
 def packed(item: Column) -> Column:
     """Aggregate: the non-NULL items, sorted by code point; [] when there are none."""
     return F.sort_array(F.collect_list(item))
+
+
+def pack_counts(df: DataFrame, labels: list[str], seps: list[str], name: str) -> DataFrame:
+    """One row with column ``name``: the rows of ``df`` counted per label
+    combination and packed as sorted ``label<sep>...n`` texts; NULL labels
+    vanish and no rows give ``[]``."""
+    counted = df.groupBy(*labels).agg(F.count(F.lit(1)).alias("_n"))
+    return counted.agg(packed(count_label([F.col(c) for c in labels], F.col("_n"), seps)).alias(name))

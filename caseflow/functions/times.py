@@ -39,6 +39,11 @@ def ts_lit(value: dt.datetime | str) -> Column:
     return F.lit(utc(value)).cast("timestamp")
 
 
+def stamp(df, as_of, column: str = "row_insertion_dttm"):
+    """Stamp every row with the run time (landing or warehouse time)."""
+    return df.withColumn(column, ts_lit(as_of))
+
+
 def midnight(value: dt.datetime) -> dt.datetime:
     """The start of the UTC day holding ``value``."""
     v = utc(value)

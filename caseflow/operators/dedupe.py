@@ -34,3 +34,9 @@ def latest_per_key(df: DataFrame, keys: list[str], order: list[Column | str] | N
 def earliest_per_key(df: DataFrame, keys: list[str], order: list[Column | str] | None = None) -> DataFrame:
     """The row with the smallest ``order`` per key (first write wins)."""
     return _pick(df, keys, order or ["row_insertion_dttm"], largest=False)
+
+
+def high_water_mark(df: DataFrame, column: str = "row_insertion_dttm") -> DataFrame:
+    """One row: the latest ``column`` value and its UTC date (NULLs when empty)."""
+    return (df.agg(F.max(column).alias("last_modified_ts"))
+            .select(F.to_date("last_modified_ts").alias("last_modified_date"), "last_modified_ts"))

@@ -15,7 +15,7 @@ from dataclasses import dataclass, field
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from caseflow.functions.times import ts_lit
+from caseflow.functions.times import stamp
 from caseflow.operators.integrity import flag_repeated_value, flag_unique, reference_flag, split_on
 from caseflow.plans.common import Tables, daily_run_time, new_warehouse
 from caseflow.session import shared_dir
@@ -72,7 +72,7 @@ def load_dimension(wh: Warehouse, spec: DimensionSpec, rows: DataFrame,
         flagged = (flagged.withColumn("_reason", F.coalesce(
             F.col("_reason"), F.when(F.col(flag), F.lit(f"{ref.column} has no {ref.parent} row"))))
             .drop(flag))
-    flagged = flagged.withColumn("row_insertion_dttm", ts_lit(as_of))
+    flagged = stamp(flagged, as_of)
     if wh.spark.sparkContext.getCheckpointDir() is None:
         wh.spark.sparkContext.setCheckpointDir(shared_dir(wh.spark))
     flagged = flagged.checkpoint(eager=True)

@@ -76,3 +76,10 @@ def test_sentiment_stays_in_the_jvm(spark):
                                F.lit("Y").alias("q4"), F.lit("5").alias("q5"))
     plan = df.select(sentiment())._jdf.queryExecution().executedPlan().toString()
     assert "Python" not in plan
+
+
+def test_pack_counts_sorts_and_drops_null_labels(spark):
+    from caseflow.functions.packing import pack_counts
+    df = spark.createDataFrame([("Open",), ("Closed",), ("Open",), (None,), (" Open",)], "status string")
+    assert pack_counts(df, ["status"], [":"], "s").first()["s"] == [" Open:1", "Closed:1", "Open:2"]
+    assert pack_counts(df.limit(0), ["status"], [":"], "s").first()["s"] == []

@@ -38,7 +38,7 @@ def write_kpi_row(wh: Warehouse, name: str, row: DataFrame, as_of: dt.datetime)
     """Write a KPI row keyed by ``ts`` and return it as stored."""
     store = _store(wh, name)
     store.write(row.coalesce(1))
-    return store.read().where(F.col("ts") == ts_lit(as_of))
+    return store.read(F.col("ts") == ts_lit(as_of))
 
 
 def case_kpi(spark: SparkSession, tables_dir: str, period: str, as_of=None,

@@ -39,9 +39,11 @@ class KeyedTable:
         r = self.spark.read.format(self.fmt).options(**self.options)
         return r.load(self.path) if self.path else r.load()
 
-    def read(self) -> DataFrame:
-        """One row per key: the last one written."""
-        raw = self.raw()
+    def read(self, where=None) -> DataFrame:
+        """One row per key: the last one written. ``where`` (a condition on key
+        columns) is applied before choosing, so it reaches the scan and only the
+        matching keys are de-duplicated."""
+        raw = self.raw() if where is None else self.raw().where(where)
         if self.native:
             return raw
         return latest_per_key(raw, self.keys, [SEQ]).drop(SEQ)

@@ -24,7 +24,7 @@ def priority_lookup(categories: DataFrame, priorities: DataFrame) -> DataFrame:
     whose priority key matches a priority exactly; others give nothing."""
     cat = categories.select("category_key", "sub_category_key", F.col("priority").alias("_pk"))
     pri = priorities.select(F.col("priority_key").alias("_pk"), "priority", "severity")
-    return cat.join(small_side(pri), "_pk", "inner").drop("_pk")
+    return cat.join(small_side(pri, bound=priorities), "_pk", "inner").drop("_pk")
 
 
 

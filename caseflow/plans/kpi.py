@@ -240,8 +240,8 @@ def open_backlog_by_priority(spark: SparkSession, tables_dir: str, as_of=None) -
                                  F.col("priority").alias("_pk"))
     pri = t["priorities"].select(F.col("priority_key").alias("_pk"), "priority")
     joined = (current.select("category", "sub_category")
-              .join(small_side(cat), ["category", "sub_category"], "left")
-              .join(small_side(pri), "_pk", "left"))
+              .join(small_side(cat, bound=t["categories"]), ["category", "sub_category"], "left")
+              .join(small_side(pri, bound=t["priorities"]), "_pk", "left"))
     return joined.groupBy("priority").agg(F.count(F.lit(1)).alias("open_cases"))
 
 

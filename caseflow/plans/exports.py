@@ -12,11 +12,10 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from caseflow.functions.messages import parse_case_messages, parse_survey_messages
-from caseflow.operators.kpi import priority_lookup
+from caseflow.functions import messages as M
+from caseflow.operators.kpi import case_kpi_row, priority_lookup, survey_kpi_row
 from caseflow.plans.common import Tables, new_warehouse, resolve_as_of
 from caseflow.plans.facts import FACT_CASE, FACT_SURVEY, fact_surveys_at, fact_versions_at
-from caseflow.operators.kpi import case_kpi_row, survey_kpi_row
 from caseflow.schemas import CASE_COLUMNS, SURVEY_COLUMNS
 from caseflow.sources import jdbc
 from caseflow.sources.keyed import KeyedTable
@@ -69,9 +68,9 @@ def kpi_rows_to_keyed_store(spark: SparkSession, tables_dir: str, root: str | No
         writes.append((f"survey_{feed}", surveys.where(F.col("feed") == feed)
                        .select(*SURVEY_COLUMNS, "row_insertion_dttm")))
     msgs = t["topic_messages"]
-    writes.append(("case_realtime", parse_case_messages(msgs, carry=["msg_ts"])
+    writes.append(("case_realtime", M.parse_case_messages(msgs, carry=["msg_ts"])
                    .select(*CASE_COLUMNS, F.col("msg_ts").alias("row_insertion_dttm"))))
-    writes.append(("survey_realtime", parse_survey_messages(msgs, carry=["msg_ts"])
+    writes.append(("survey_realtime", M.parse_survey_messages(msgs, carry=["msg_ts"])
                    .select(*SURVEY_COLUMNS, F.col("msg_ts").alias("row_insertion_dttm"))))
     writes.append(("case_kpi_day", case_kpi_row(fact_versions_at(t, as_of),
                                                 priority_lookup(t["categories"], t["priorities"]),

@@ -7,12 +7,9 @@ its earliest-landed row and its time ``t`` is that landing time.
 
 from __future__ import annotations
 
-import datetime as dt
-
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from caseflow.functions.times import in_window
 from caseflow.operators.dedupe import earliest_per_key
 from caseflow.operators.integrity import reference_flag
 from caseflow.schemas import CASE_COLUMNS, CASE_VERSION_KEY
@@ -31,11 +28,6 @@ def combine_feeds(daily: DataFrame, realtime: DataFrame) -> DataFrame:
             .unionByName(realtime.withColumn("feed", F.lit("realtime"))))
 
 
-def landed_between(landed: DataFrame, after: dt.datetime | None, until: dt.datetime | None) -> DataFrame:
-    """Rows landed strictly after ``after`` and at or before ``until``."""
-    return landed.where(in_window("row_insertion_dttm", after, until))
-
-
 def versions(landed: DataFrame, group: list[str] | None = None) -> DataFrame:
     """One row per case version: the 11 case columns of its earliest-landed row
     and ``t``, that row's landing time (plus any ``group`` columns)."""

@@ -31,7 +31,6 @@ SURVEY_TYPES = {
     "q5": T.StringType(),
 }
 
-ANSWER_COLUMNS = ["q1", "q2", "q3", "q4", "q5"]
 # Answers that take part in choosing the best survey of a case (q4 does not).
 SCORED_ANSWERS = ["q1", "q2", "q3", "q5"]
 
@@ -40,8 +39,6 @@ LANDED_SURVEY_COLUMNS = SURVEY_COLUMNS + ["row_insertion_dttm", "feed"]
 FACT_CASE_COLUMNS = CASE_COLUMNS + ["row_insertion_dttm"]
 FACT_SURVEY_COLUMNS = SURVEY_COLUMNS + ["row_insertion_dttm"]
 
-MARK_COLUMNS = ["last_modified_date", "last_modified_ts"]
-
 # Stored fact rows also keep ``landed_at``: the landing time of the row their
 # content came from, so period KPIs can read the stored facts directly.
 FACT_CASE_SCHEMA = T.StructType([T.StructField(c, CASE_TYPES[c]) for c in CASE_COLUMNS]
@@ -63,25 +60,6 @@ WIDE_COLUMNS = [
     "survey_id", "q1", "q2", "q3", "q4", "q5", "survey_timestamp", "case_create_date",
 ]
 
-CASE_KPI_SCHEMA = T.StructType([
-    T.StructField("all_cases", T.LongType()),
-    T.StructField("priority_wise_case_count", T.ArrayType(T.StringType())),
-    T.StructField("case_by_status", T.ArrayType(T.StringType())),
-    T.StructField("ts", T.TimestampType()),
-])
-
-SURVEY_KPI_SCHEMA = T.StructType([
-    T.StructField("total_survey", T.LongType()),
-    T.StructField("survey_resp_type_count", T.ArrayType(T.StringType())),
-    T.StructField("ts", T.TimestampType()),
-])
-
-REALTIME_KPI_SCHEMA = T.StructType([
-    T.StructField("case_status", T.ArrayType(T.StringType())),
-    T.StructField("priority_severity", T.ArrayType(T.StringType())),
-    T.StructField("ts", T.TimestampType()),
-])
-
 # Raw topic messages, as a message log or a Kafka source exposes them.
 MESSAGE_SCHEMA = T.StructType([
     T.StructField("topic", T.StringType()),

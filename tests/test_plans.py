@@ -36,3 +36,18 @@ def test_broadcast_only_after_size_check(spark):
     assert has_at_most(small, 10) and not has_at_most(big, 999)
     assert "ResolvedHint (strategy=broadcast)" in small_side(small, 10)._jdf.queryExecution().analyzed().toString()
     assert "broadcast" not in small_side(big, 999)._jdf.queryExecution().analyzed().toString()
+
+
+def test_delta_read_prunes_fact_partitions(spark, tmp_path):
+    from caseflow.functions.times import utc
+    from caseflow.plans.facts import FACT_CASE, append_facts, read_facts
+    from caseflow.sources.tables import Warehouse
+    from tests.helpers import CASE_SCHEMA, case_row
+    wh = Warehouse(spark, str(tmp_path / "wh"))
+    rows = spark.createDataFrame([case_row(1, "Open", "2024-01-01 10:00:00", "2024-01-01 10:00:05"),
+                                  case_row(2, "Open", "2024-01-03 10:00:00", "2024-01-03 10:00:05")], CASE_SCHEMA)
+    stored = rows.select(*[c for c in rows.columns if c not in ("feed",)]).withColumn("landed_at", F.col("row_insertion_dttm"))
+    append_facts(wh, stored, FACT_CASE, many_dates=True)
+    delta = read_facts(wh, FACT_CASE, after=utc("2024-01-02 00:00:00"))
+    assert "PartitionFilters: [isnotnull(load_date" in plan(delta)
+    assert [r["case_no"] for r in delta.collect()] == [2]

@@ -125,3 +125,18 @@ def test_kpis_from_stored_facts_equal_kpis_from_landing(spark, tables_dir, tmp_p
         case_row, survey_row = run_kpis(wh, t["categories"], t["priorities"], period, as_of)
         assert rows_of(case_row) == rows_of(case_kpi(spark, tables_dir, period, as_of))
         assert rows_of(survey_row) == rows_of(survey_kpi(spark, tables_dir, period, as_of))
+
+
+def test_version_stamped_at_the_cut_is_excluded(spark, tables_dir):
+    from caseflow.plans.kpi import case_kpi
+    write_dimensions(spark, tables_dir)
+    rows = [case_row(1, "Open", "2024-01-01 20:00:00", "2024-01-02 00:00:00"),      # exactly at the day cut
+            case_row(2, "Open", "2024-01-02 10:00:00", "2024-01-02 00:00:00.000001"),
+            case_row(3, "Closed", "2024-01-02 10:00:00", "2024-01-02 11:00:00")]   # after the hour cut
+    write_table(spark, tables_dir, "case_versions", rows, CASE_SCHEMA)
+    write_table(spark, tables_dir, "survey_responses", SURVEYS, SURVEY_SCHEMA)
+    day = case_kpi(spark, tables_dir, "day", as_of="2024-01-03 11:00:00.500000").first()
+    assert day["case_by_status"] == ["Closed:1", "Open:1"] and day["all_cases"] == 3
+    hour = case_kpi(spark, tables_dir, "hour", as_of="2024-01-02 12:00:00.900000").first()
+    # The hour cut is 11:00:00 (as_of cut to whole seconds, minus one hour): 11:00:00 itself is out.
+    assert hour["case_by_status"] == []

@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 from caseflow.functions.times import stamp
 from caseflow.operators.integrity import flag_repeated_value, flag_unique, reference_flag, split_on
 from caseflow.plans.common import Tables, daily_run_time, new_warehouse
-from caseflow.session import shared_dir
+from caseflow.session import ensure_checkpoint_dir
 from caseflow.sources.tables import Warehouse
 
 
@@ -73,8 +73,7 @@ def load_dimension(wh: Warehouse, spec: DimensionSpec, rows: DataFrame,
             F.col("_reason"), F.when(F.col(flag), F.lit(f"{ref.column} has no {ref.parent} row"))))
             .drop(flag))
     flagged = stamp(flagged, as_of)
-    if wh.spark.sparkContext.getCheckpointDir() is None:
-        wh.spark.sparkContext.setCheckpointDir(shared_dir(wh.spark))
+    ensure_checkpoint_dir(wh.spark)
     flagged = flagged.checkpoint(eager=True)
     accepted, rejected = split_on(flagged)
     accepted = accepted.select(*rows.columns, "row_insertion_dttm")

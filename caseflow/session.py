@@ -58,7 +58,7 @@ def shared_dir(spark: SparkSession) -> str:
     configured = spark.conf.get("spark.checkpoint.dir", None)
     if configured:
         return configured.rstrip("/")
-    current = spark.sparkContext.getCheckpointDir()
+    current = _checkpoint_dir(spark)
     if current:
         return current.rstrip("/")
     local = tempfile.mkdtemp(prefix="caseflow-")
@@ -66,8 +66,25 @@ def shared_dir(spark: SparkSession) -> str:
     return local
 
 
+def _checkpoint_dir(spark: SparkSession) -> str | None:
+    """The context's checkpoint folder; None when unset or when the session has
+    no local context (Spark Connect, where the server's setting applies)."""
+    try:
+        return spark.sparkContext.getCheckpointDir()
+    except Exception:
+        return None
+
+
+def ensure_checkpoint_dir(spark: SparkSession) -> None:
+    """Make ``DataFrame.checkpoint`` write to the shared folder."""
+    try:
+        if spark.sparkContext.getCheckpointDir() is None:
+            spark.sparkContext.setCheckpointDir(shared_dir(spark))
+    except Exception:
+        return
+
+
 def run_dir(spark: SparkSession, label: str) -> str:
     """A new, unique folder under the shared folder for one job run's tables."""
-    if spark.sparkContext.getCheckpointDir() is None:
-        spark.sparkContext.setCheckpointDir(shared_dir(spark))
+    ensure_checkpoint_dir(spark)
     return f"{shared_dir(spark)}/caseflow-runs/{label}-{uuid.uuid4().hex[:12]}"

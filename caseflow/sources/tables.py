@@ -59,21 +59,18 @@ class Warehouse:
     def path(self, name: str) -> str:
         return f"{self.root}/{name}"
 
-    def exists(self, name: str) -> bool:
-        jvm = self.spark.sparkContext._jvm
-        hadoop_path = jvm.org.apache.hadoop.fs.Path(self.path(name))
-        fs = hadoop_path.getFileSystem(self.spark.sparkContext._jsc.hadoopConfiguration())
-        return fs.exists(jvm.org.apache.hadoop.fs.Path(self.path(name) + "/_SUCCESS")) or (
-            fs.exists(hadoop_path) and len(fs.listStatus(hadoop_path)) > 0)
-
     def read(self, name: str, fmt: str = "parquet") -> DataFrame | None:
-        """The stored table, or None when nothing was ever written to it."""
-        if not self.exists(name):
-            return None
+        """The stored table, or None when nothing with rows was ever written to it.
+
+        Uses only the reader (works on any file system and over Spark Connect):
+        a missing folder, or a partitioned table whose writes held no rows, has
+        no schema to read.
+        """
         try:
-            return self.spark.read.format(fmt).load(self.path(name))
+            df = self.spark.read.format(fmt).load(self.path(name))
+            df.schema  # resolve now, so a missing table is detected here
+            return df
         except AnalysisException:
-            # A partitioned table whose writes held no rows has no data files yet.
             return None
 
     def append(self, df: DataFrame, name: str, fmt: str = "parquet",
@@ -90,7 +87,7 @@ class Warehouse:
     # High-water marks -----------------------------------------------------------------
 
     def _mark_name(self, table: str) -> str:
-        return f"_marks/{table.replace('/', '__')}"
+        return f"_marks/{table.replace('/', '_')}"
 
     def read_mark(self, table: str) -> dt.datetime | None:
         """The latest landing time already processed for ``table``, or None."""
@@ -113,22 +110,12 @@ class Warehouse:
 
     def marks(self) -> DataFrame:
         """Every table's current mark: ``table, last_modified_date, last_modified_ts``."""
-        base = self.path("_marks")
-        frames = []
-        jvm = self.spark.sparkContext._jvm
-        p = jvm.org.apache.hadoop.fs.Path(base)
-        fs = p.getFileSystem(self.spark.sparkContext._jsc.hadoopConfiguration())
-        if fs.exists(p):
-            for status in fs.listStatus(p):
-                name = status.getPath().getName()
-                frames.append(self.spark.read.parquet(f"{base}/{name}")
-                              .withColumn("table", F.lit(name.replace("__", "/"))))
-        if not frames:
-            return self.spark.createDataFrame([], "table string, last_modified_date date, "
-                                                   "last_modified_ts timestamp")
-        allm = frames[0]
-        for f in frames[1:]:
-            allm = allm.unionByName(f)
-        return (allm.groupBy("table").agg(F.max("last_modified_ts").alias("last_modified_ts"))
-                .select("table", F.to_date("last_modified_ts").alias("last_modified_date"),
-                        "last_modified_ts"))
+        try:
+            allm = self.spark.read.parquet(f"{self.path('_marks')}/*")
+            allm.schema
+        except AnalysisException:
+            return self.spark.createDataFrame([], "table string, last_modified_date date, last_modified_ts timestamp")
+        table = F.element_at(F.split(F.col("_metadata.file_path"), "/"), -2)
+        return (allm.select(table.alias("table"), "last_modified_ts").groupBy("table")
+                .agg(F.max("last_modified_ts").alias("last_modified_ts"))
+                .select("table", F.to_date("last_modified_ts").alias("last_modified_date"), "last_modified_ts"))

@@ -140,3 +140,11 @@ def test_version_stamped_at_the_cut_is_excluded(spark, tables_dir):
     hour = case_kpi(spark, tables_dir, "hour", as_of="2024-01-02 12:00:00.900000").first()
     # The hour cut is 11:00:00 (as_of cut to whole seconds, minus one hour): 11:00:00 itself is out.
     assert hour["case_by_status"] == []
+
+
+def test_marks_listing(spark, tables_dir, tmp_path):
+    t = setup(spark, tables_dir)
+    wh = Warehouse(spark, str(tmp_path / "wh"))
+    run_case_load(wh, t["case_versions"], t.fact_dimensions(), ts("2024-01-06 00:00:00"))
+    marks = {r["table"]: r["last_modified_ts"] for r in wh.marks().collect()}
+    assert set(marks) == {"fact_case__daily", "fact_case__realtime"}

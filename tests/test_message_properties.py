@@ -87,3 +87,49 @@ def test_case_parsing_matches_the_rules(spark, values_):
                   for r in parse_case_messages(df).collect()), key=repr)
     got_rejects = sorted((r["offset_no"], r["rejected_objects"]) for r in message_rejects(df).collect())
     assert (got, got_rejects) == expected(values_)
+
+
+SURVEY_KEYS_ALL = ["survey_id", "case_no", "survey_timestamp", "Q1", "Q2", "Q3", "Q4", "Q5"]
+survey_objects = st.fixed_dictionaries({}, optional={k: values for k in SURVEY_KEYS_ALL + ["q1", "extra"]})
+survey_messages = st.one_of(
+    st.none(),
+    st.lists(st.one_of(survey_objects, st.none()), max_size=3).map(
+        lambda xs: json.dumps(xs, ensure_ascii=False, separators=(",", ":"))),
+    st.tuples(st.lists(survey_objects, min_size=1, max_size=2), st.integers(1, 20)).map(
+        lambda p: json.dumps(p[0], separators=(",", ":"))[:-p[1]] or "["),
+)
+
+
+def expected_surveys(values_):
+    from caseflow.functions.messages import SURVEY_KEYS
+    rows = []
+    for offset, v in enumerate(values_):
+        if v is None:
+            continue
+        w = "[" + v + "]" if v.lstrip().startswith("{") else v
+        try:
+            arr = json.loads(w)
+        except ValueError:
+            continue
+        if not isinstance(arr, list):
+            continue
+        for o in arr:
+            if not isinstance(o, dict) or any(k not in o for k in SURVEY_KEYS):
+                continue
+            sid, case_no = text(o["survey_id"]), to_long(text(o["case_no"]))
+            if sid is None or case_no is None:
+                continue
+            rows.append((offset, sid, case_no, to_ts(text(o["survey_timestamp"])),
+                         *[text(o[q]) for q in ("Q1", "Q2", "Q3", "Q4", "Q5")]))
+    return sorted(rows, key=repr)
+
+
+@settings(max_examples=15, deadline=None, suppress_health_check=[HealthCheck.function_scoped_fixture])
+@given(values_=st.lists(survey_messages, max_size=5))
+def test_survey_parsing_matches_the_rules(spark, values_):
+    from caseflow.functions.messages import parse_survey_messages
+    df = spark.createDataFrame([("crm.surveys", 0, i, v) for i, v in enumerate(values_)],
+                               "topic string, partition_no int, offset_no long, value string")
+    got = sorted(((r["offset_no"], r["survey_id"], r["case_no"], r["survey_timestamp"], r["q1"], r["q2"], r["q3"],
+                   r["q4"], r["q5"]) for r in parse_survey_messages(df).collect()), key=repr)
+    assert got == expected_surveys(values_)

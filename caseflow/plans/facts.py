@@ -70,11 +70,20 @@ def mark_name(fact: str, feed: str) -> str:
     return f"{fact}__{feed}"
 
 
-def feed_delta(landed: DataFrame, marks: dict[str, dt.datetime | None], as_of: dt.datetime) -> DataFrame:
-    """Rows of each feed landed after that feed's mark and at or before ``as_of``."""
+def feed_delta(landed: DataFrame, marks: dict[str, dt.datetime | None], as_of: dt.datetime,
+               lookback: dt.timedelta | None = None) -> DataFrame:
+    """Rows of each feed landed after that feed's mark and at or before ``as_of``.
+
+    ``lookback`` re-reads that much before each mark, for rows whose landing
+    commits late with an earlier stamp; the loads skip what is already stored,
+    so the overlap adds nothing.
+    """
     cond = F.lit(False)
     for feed in FEEDS:
-        cond = cond | ((F.col("feed") == feed) & in_window("row_insertion_dttm", marks.get(feed), as_of))
+        mark = marks.get(feed)
+        if mark is not None and lookback:
+            mark = mark - lookback
+        cond = cond | ((F.col("feed") == feed) & in_window("row_insertion_dttm", mark, as_of))
     return landed.where(cond)
 
 
@@ -96,7 +105,7 @@ def advance_marks(wh: Warehouse, fact: str, marks: dict[str, dt.datetime]) -> No
 # Case facts -----------------------------------------------------------------------------
 
 def run_case_load(wh: Warehouse, landed: DataFrame, dims: dict[str, DataFrame], as_of: dt.datetime,
-                  stop_before_marks: bool = False) -> FactLoad:
+                  stop_before_marks: bool = False, lookback: dt.timedelta | None = None) -> FactLoad:
     """One run of the case fact load.
 
     Versions are distinct ``(case_no, status, last_modified_timestamp)`` of the
@@ -104,7 +113,7 @@ def run_case_load(wh: Warehouse, landed: DataFrame, dims: dict[str, DataFrame],
     reference are rejected; versions already stored are skipped.
     """
     marks = read_marks(wh, FACT_CASE)
-    delta = feed_delta(landed.select(*LANDED_CASE_COLUMNS), marks, as_of)
+    delta = feed_delta(landed.select(*LANDED_CASE_COLUMNS), marks, as_of, lookback)
     new_marks = next_marks(delta)  # taken before the write, from the rows read
     flagged = case_ops.with_reference_flags(case_ops.versions(delta), dims["employees"],
                                             dims["call_centers"], dims["categories"], dims["products"])
@@ -215,10 +224,10 @@ def middle_midnight(landed: DataFrame) -> dt.datetime:
 # Survey facts ---------------------------------------------------------------------------
 
 def run_survey_load(wh: Warehouse, landed: DataFrame, as_of: dt.datetime,
-                    stop_before_marks: bool = False) -> FactLoad:
+                    stop_before_marks: bool = False, lookback: dt.timedelta | None = None) -> FactLoad:
     """One run of the survey fact load: select per case, skip cases already stored."""
     marks = read_marks(wh, FACT_SURVEY)
-    delta = feed_delta(landed, marks, as_of)
+    delta = feed_delta(landed, marks, as_of, lookback)
     new_marks = next_marks(delta)
     candidates = survey_ops.select_surveys(delta)
     stored = restrict_to_keys(read_facts(wh, FACT_SURVEY).select("case_no"), delta, "case_no")

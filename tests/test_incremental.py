@@ -1,5 +1,7 @@
 """Marks, reruns and nightly replays of the fact loads on small made-up tables."""
 
+import datetime as dt
+
 from pyspark.sql import functions as F
 
 from caseflow.plans import facts, schedule
@@ -148,3 +150,20 @@ def test_marks_listing(spark, tables_dir, tmp_path):
     run_case_load(wh, t["case_versions"], t.fact_dimensions(), ts("2024-01-06 00:00:00"))
     marks = {r["table"]: r["last_modified_ts"] for r in wh.marks().collect()}
     assert set(marks) == {"fact_case__daily", "fact_case__realtime"}
+
+
+def test_lookback_picks_up_late_commits_without_duplicates(spark, tables_dir, tmp_path):
+    t = setup(spark, tables_dir)
+    wh = Warehouse(spark, str(tmp_path / "wh"))
+    run_case_load(wh, t["case_versions"], t.fact_dimensions(), ts("2024-01-06 00:00:00"))
+    # A version whose landing committed after that run, stamped before the daily mark.
+    late = CASES + [case_row(9, "Open", "2024-01-01 09:00:00", "2024-01-02 05:00:00", "daily")]
+    write_table(spark, tables_dir, "case_versions", late, CASE_SCHEMA)
+    t = Tables(spark, tables_dir)
+    plain = run_case_load(wh, t["case_versions"], t.fact_dimensions(), ts("2024-01-07 00:00:00"))
+    assert plain.stored.where(F.col("case_no") == 9).count() == 0
+    again = run_case_load(wh, t["case_versions"], t.fact_dimensions(), ts("2024-01-07 00:00:00"),
+                          lookback=dt.timedelta(days=7))
+    assert again.stored.count() == 6
+    assert again.stored.where(F.col("case_no") == 9).count() == 1
+    assert read_marks(wh, FACT_CASE)["daily"] == ts("2024-01-05 02:00:00")

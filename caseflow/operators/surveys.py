@@ -58,13 +58,14 @@ def latest_per_feed(landed: DataFrame, group: list[str] | None = None) -> DataFr
     return latest_per_key(landed, ["feed", "survey_id", "case_no"] + (group or []))
 
 
-def select_surveys(landed: DataFrame, group: list[str] | None = None) -> DataFrame:
+def select_surveys(landed: DataFrame, group: list[str] | None = None, compare: str = "text") -> DataFrame:
     """The responses a load keeps from landed rows of both feeds.
 
     Per feed the latest landing of each response, both feeds together (a
-    response present in both stays twice), then earliest and best by text.
+    response present in both stays twice), then earliest and best (by text
+    unless ``compare="numeric"``).
     """
-    return best_surveys(earliest_surveys(latest_per_feed(landed, group), group), "text", group)
+    return best_surveys(earliest_surveys(latest_per_feed(landed, group), group), compare, group)
 
 
 def new_surveys(candidates: DataFrame, stored: DataFrame | None) -> DataFrame:

@@ -224,12 +224,13 @@ def middle_midnight(landed: DataFrame) -> dt.datetime:
 # Survey facts ---------------------------------------------------------------------------
 
 def run_survey_load(wh: Warehouse, landed: DataFrame, as_of: dt.datetime,
-                    stop_before_marks: bool = False, lookback: dt.timedelta | None = None) -> FactLoad:
+                    stop_before_marks: bool = False, lookback: dt.timedelta | None = None,
+                    compare: str = "text") -> FactLoad:
     """One run of the survey fact load: select per case, skip cases already stored."""
     marks = read_marks(wh, FACT_SURVEY)
     delta = feed_delta(landed, marks, as_of, lookback)
     new_marks = next_marks(delta)
-    candidates = survey_ops.select_surveys(delta)
+    candidates = survey_ops.select_surveys(delta, compare=compare)
     stored = restrict_to_keys(read_facts(wh, FACT_SURVEY).select("case_no"), delta, "case_no")
     chosen = survey_ops.new_surveys(candidates, stored)
     rows = chosen.select(*SURVEY_COLUMNS, ts_lit(as_of).alias("row_insertion_dttm"),
@@ -240,12 +241,15 @@ def run_survey_load(wh: Warehouse, landed: DataFrame, as_of: dt.datetime,
     return FactLoad(read_facts(wh, FACT_SURVEY), marks=new_marks)
 
 
-def load_fact_survey(spark: SparkSession, tables_dir: str, as_of=None, warehouse: str | None = None) -> DataFrame:
-    """Load surveys into the survey fact table; returns the table."""
+def load_fact_survey(spark: SparkSession, tables_dir: str, as_of=None, warehouse: str | None = None,
+                     compare: str = "text") -> DataFrame:
+    """Load surveys into the survey fact table; returns the table. Answers
+    compare as text by default ('9' beats '10'); ``compare="numeric"`` compares
+    their whole-number values."""
     landed = Tables(spark, tables_dir)["survey_responses"]
     run_at = resolve_as_of(as_of, landed)
     wh = new_warehouse(spark, "facts", warehouse)
-    return run_survey_load(wh, landed, run_at).stored.select(*FACT_SURVEY_COLUMNS)
+    return run_survey_load(wh, landed, run_at, compare=compare).stored.select(*FACT_SURVEY_COLUMNS)
 
 
 def fact_survey_rerun(spark: SparkSession, tables_dir: str, as_of=None, warehouse: str | None = None) -> DataFrame:

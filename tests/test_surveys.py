@@ -49,3 +49,13 @@ def test_first_stored_survey_wins(spark):
     later = spark.createDataFrame([row("early", 1, "2024-01-01 09:00:00", ("9", "9", "9", "9")),
                                    row("new", 2, "2024-01-01 09:00:00", ("9", "9", "9", "9"))], SURVEY_SCHEMA)
     assert ids(new_surveys(later, stored)) == ["new"]
+
+
+def test_numeric_comparison_in_the_load(spark, tables_dir):
+    from caseflow.plans.facts import load_fact_survey
+    from tests.helpers import write_table
+    rows = [row("nine", 1, "2024-01-01 10:00:00", ("9", "5", "5", "5")),
+            row("ten", 1, "2024-01-01 10:00:00", ("10", "5", "5", "5"))]
+    write_table(spark, tables_dir, "survey_responses", rows, SURVEY_SCHEMA)
+    assert ids(load_fact_survey(spark, tables_dir)) == ["nine"]
+    assert ids(load_fact_survey(spark, tables_dir, compare="numeric")) == ["ten"]

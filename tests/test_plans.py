@@ -51,3 +51,15 @@ def test_delta_read_prunes_fact_partitions(spark, tmp_path):
     delta = read_facts(wh, FACT_CASE, after=utc("2024-01-02 00:00:00"))
     assert "PartitionFilters: [isnotnull(load_date" in plan(delta)
     assert [r["case_no"] for r in delta.collect()] == [2]
+
+
+def test_restrict_to_keys_filters_only_when_keys_are_few(spark, tmp_path):
+    from caseflow.functions.joins import restrict_to_keys
+    from caseflow.sources.tables import Warehouse
+    big = spark.range(100).withColumnRenamed("id", "case_no")
+    keys = spark.createDataFrame([(3,), (5,), (5,), (None,)], "case_no long")
+    few = restrict_to_keys(big, keys, "case_no", max_keys=10)
+    assert sorted(r["case_no"] for r in few.collect()) == [3, 5]
+    assert "BroadcastHashJoin" in plan(few)
+    assert restrict_to_keys(big, keys, "case_no", max_keys=1).count() == 100
+    assert Warehouse(spark, str(tmp_path / "none")).read("missing") is None

@@ -22,7 +22,7 @@ def read_spool(spark: SparkSession, spool_dir: str, files_per_batch: int = 1) ->
     return lines.select(F.element_at(F.split(path, "/"), -2).alias("topic"), F.col("value"))
 
 
-def start_spool_to_log(spool_dir: str, spark: SparkSession, log_dir: str, checkpoint: str,
+def start_spool_to_log(spark: SparkSession, spool_dir: str, log_dir: str, checkpoint: str,
                        available_now: bool = True):
     """Publish spooled lines to a message-log folder (exactly once via the
     file sink and its checkpoint). Use ``write_kafka`` for a Kafka topic."""

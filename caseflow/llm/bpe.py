@@ -24,11 +24,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from caseflow.llm.common import documents
-from caseflow.session import ensure_checkpoint_dir
 
 PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 VOCABULARY = "byte_bpe_50k.tiktoken"
-BLOCK = 16_000_000  # code points whose pre-tokens share one list of words
+BLOCK = 8_000_000  # code points whose pre-tokens share one list of words
 
 
 def read_ranks(path: str) -> bytes:
@@ -81,10 +80,10 @@ def _split(parts: int, key: str):
         find = regex.compile(PATTERN).findall
         words: dict[str, int] = {}
         size, count, waiting = 0, 0, False
-        block = lambda: (TaskContext.get().partitionId() << 24) + count
+        block = lambda: -1 - (TaskContext.get().partitionId() << 24) - count
 
-        def frame(keys, kind: int, part, data: list[bytes]) -> pd.DataFrame:
-            return pd.DataFrame({key: keys, "block": block(), "kind": kind, "part": part, "data": data})
+        def frame(keys, kind: int, slot, data: list[bytes]) -> pd.DataFrame:
+            return pd.DataFrame({key: keys, "slot": slot, "block": block(), "kind": kind, "data": data})
 
         def close() -> pd.DataFrame:
             spelled = [w.encode() for w in words]
@@ -96,7 +95,7 @@ def _split(parts: int, key: str):
                 mine = [spelled[k] for k in own]
                 lengths = np.array([len(w) for w in mine], "<u4")
                 blobs.append(zstandard.compress(np.uint32(len(mine)).tobytes() + lengths.tobytes() + b"".join(mine), 3))
-            return pd.concat([frame(None, HEADER, 0, [_pack(part)]), frame(None, WORDS, used, blobs)])
+            return pd.concat([frame(None, HEADER, block(), [_pack(part)]), frame(None, WORDS, used, blobs)])
 
         for batch in batches:
             keys, data = [], []
@@ -106,12 +105,12 @@ def _split(parts: int, key: str):
                 data.append(_pack(numbers))
                 size += len(text)
                 if size >= BLOCK:
-                    yield frame(keys, DOCUMENT, 0, data)
+                    yield frame(keys, DOCUMENT, block(), data)
                     yield close()
                     words.clear()
                     keys, data, size, count, waiting = [], [], 0, count + 1, False
             if keys:
-                yield frame(keys, DOCUMENT, 0, data)
+                yield frame(keys, DOCUMENT, block(), data)
                 waiting = True
         if waiting:
             yield close()
@@ -124,7 +123,8 @@ def _encode_words(ranks):
     def encode(rows: pd.DataFrame) -> pd.DataFrame:
         import zstandard
 
-        encoder, known, out = _encoder(ranks.value), {}, []
+        rows = rows[rows["kind"] == WORDS]
+        encoder, known, out = _encoder(ranks.value) if len(rows) else None, {}, []
         for data in rows["data"]:
             data = zstandard.decompress(data)
             n = int(np.frombuffer(data, "<u4", 1)[0])
@@ -137,7 +137,7 @@ def _encode_words(ranks):
                     ids = known[word] = encoder(word.decode())
                 found.append(ids)
             out.append(_pack(np.array([n, *map(len, found), *(i for ids in found for i in ids)])))
-        return pd.DataFrame({"block": rows["block"], "part": rows["part"], "data": out})
+        return pd.DataFrame({"slot": rows["block"], "part": rows["slot"], "data": out})
 
     return encode
 
@@ -146,6 +146,8 @@ def _assemble(key: str):
     """Put each document of a block together from the ids of its words."""
     def assemble(rows: pd.DataFrame, answers: pd.DataFrame) -> pd.DataFrame:
         docs = rows[rows["kind"] == DOCUMENT]
+        if not len(docs):  # words on their way to be encoded
+            return pd.DataFrame({key: [], "ids": []}, dtype=object)
         part = _unpack(rows.loc[rows["kind"] == HEADER, "data"].iloc[0])
         lengths, ids = [np.zeros(0, np.int64)], [np.zeros(0, np.int64)]
         for data in answers.sort_values("part")["data"]:
@@ -173,19 +175,18 @@ def encode(docs: DataFrame, ranks: bytes, key: str = "doc_id", text: str = "text
 
     The ids are those of the tiktoken library for the same ranks and pattern, without
     special tokens. A null or empty text has no ids; repeated and null keys are kept.
-    The numbered texts are checkpointed, so a lost executor can't mix two numberings.
+    ``docs`` must give its rows in the same order whenever it is read, as a stored table does.
     """
     spark = docs.sparkSession
-    ensure_checkpoint_dir(spark)
     shared = spark.sparkContext.broadcast(ranks)
     kind = docs.schema[key].dataType.simpleString()
     parts = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    # One exchange serves both readers: words meet by their part, documents by their block.
     rows = (docs.select(F.col(key), F.coalesce(F.col(text), F.lit("")).alias("text"))
-            .mapInPandas(_split(parts, key), f"`{key}` {kind}, block long, kind int, part long, data binary")
-            .checkpoint())
-    answers = (rows.where(F.col("kind") == WORDS).select("block", "part", "data").groupBy("part")
-               .applyInPandas(_encode_words(shared), "block long, part long, data binary"))
-    return (rows.where(F.col("kind") != WORDS).groupBy("block").cogroup(answers.groupBy("block"))
+            .mapInPandas(_split(parts, key), f"`{key}` {kind}, slot long, block long, kind int, data binary")
+            .repartition("slot"))
+    answers = rows.groupBy("slot").applyInPandas(_encode_words(shared), "slot long, part long, data binary")
+    return (rows.groupBy("slot").cogroup(answers.groupBy("slot"))
             .applyInPandas(_assemble(key), f"`{key}` {kind}, ids array<int>"))
 
 
@@ -198,10 +199,9 @@ def decode(encoded: DataFrame, ranks: bytes, ids: str = "ids", decoded: str = "d
     shared = encoded.sparkSession.sparkContext.broadcast(ranks)
 
     @F.pandas_udf("binary")
-    def spell(batches: Iterator[pd.Series]) -> Iterator[pd.Series]:
+    def spell(rows: pd.Series) -> pd.Series:
         table = _bytes_of(shared.value)
-        for rows in batches:
-            yield rows.map(lambda own: b"".join([table[i] for i in own.tolist()]), na_action="ignore").astype(object)
+        return rows.map(lambda own: b"".join([table[i] for i in own.tolist()]), na_action="ignore").astype(object)
 
     return encoded.withColumn(decoded, spell(F.col(ids)))
 
@@ -212,9 +212,8 @@ def token_digests(docs: DataFrame, ranks: bytes) -> DataFrame:
     The digest of the ids is that of little-endian unsigned 32-bit integers.
     """
     @F.pandas_udf("string")
-    def digest(batches: Iterator[pd.Series]) -> Iterator[pd.Series]:
-        for rows in batches:
-            yield rows.map(lambda own: hashlib.sha256(np.asarray(own, "<u4").tobytes()).hexdigest())
+    def digest(rows: pd.Series) -> pd.Series:
+        return rows.map(lambda own: hashlib.sha256(np.asarray(own, "<u4").tobytes()).hexdigest())
 
     return (decode(encode(docs, ranks), ranks)
             .select("doc_id", F.size("ids").cast("long").alias("n_tokens"), digest("ids").alias("ids_sha256"),

@@ -27,7 +27,7 @@ from caseflow.llm.common import documents
 
 PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 VOCABULARY = "byte_bpe_50k.tiktoken"
-BLOCK = 8_000_000  # code points whose pre-tokens share one list of words
+BLOCK = 4_000_000  # code points whose pre-tokens share one list of words
 
 
 def read_ranks(path: str) -> bytes:

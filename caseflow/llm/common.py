@@ -8,8 +8,14 @@ from pyspark.sql import functions as F
 from caseflow.sources.tables import read_source
 
 
+def small_batches(spark: SparkSession) -> None:
+    """Hand texts to Python workers a thousand at a time, as whole documents are long."""
+    spark.conf.set("spark.sql.execution.arrow.maxRecordsPerBatch", "1000")
+
+
 def documents(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The corpus: ``doc_id, text`` and its descriptive columns."""
+    small_batches(spark)
     return read_source(spark, tables_dir, "documents")
 
 

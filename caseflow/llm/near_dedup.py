@@ -8,7 +8,8 @@ their shingles, and the pairs that reach the threshold are joined to classes.
 
 Equal texts are handled once: everything below works on distinct texts. A group of texts
 sharing a sketch is not expanded into all pairs when it is large. Its members are compared
-with one pivot, and those that differ from the pivot form the group of the next round.
+with one pivot, and those that differ from it are grouped anew by two shared sketches, then
+by three, which tells apart texts that have little more than a common passage.
 """
 
 from __future__ import annotations
@@ -30,6 +31,9 @@ SIMILARITY = 0.8   # aligned shingles over all shingles of both texts
 SKETCHES = 12      # a pair at the threshold shares none with a chance of 1 in 5,000
 SAMPLED = 3        # shingles in a sketch
 PAIRWISE = 8       # groups up to this size are compared in pairs
+LEVELS = 3         # sketches that the members of a group share at most
+
+ORDERS = np.random.default_rng(5).integers(0, 2 ** 63, (SKETCHES, 1), np.uint64) * np.uint64(2) + np.uint64(1)
 
 WORD = re.compile(r"\w+")
 
@@ -60,14 +64,14 @@ def sketches(sequence: np.ndarray) -> np.ndarray:
     repeat = np.empty(len(order), np.uint64)
     repeat[order] = np.arange(len(order)) - np.repeat(first, np.diff(np.append(first, len(order))))
     labelled = _mixed(sequence + repeat * np.uint64(0x9E3779B97F4A7C15))
-    out = np.empty(SKETCHES, np.uint64)
-    for k in range(SKETCHES):
-        keys = _mixed(labelled + np.uint64((k + 1) * 0xD1B54A32D192ED03 % 2**64))
-        chosen = np.sort(np.argpartition(keys, SAMPLED)[:SAMPLED]) if len(keys) > SAMPLED else np.arange(len(keys))
-        total = np.full(1, k, np.uint64)
-        for at in chosen:
-            total = _mixed(total * np.uint64(31) + labelled[at])
-        out[k] = total[0]
+    keys = labelled * ORDERS
+    if len(labelled) > SAMPLED:
+        chosen = np.sort(np.argpartition(keys, SAMPLED, axis=1)[:, :SAMPLED], axis=1)
+    else:
+        chosen = np.arange(len(labelled))[None].repeat(SKETCHES, axis=0)
+    out = np.arange(SKETCHES, dtype=np.uint64)
+    for at in chosen.T:
+        out = _mixed(out * np.uint64(31) + labelled[at])
     return out
 
 
@@ -130,31 +134,39 @@ def _links(texts: DataFrame, least: float) -> DataFrame:
                              for a, b in zip(left, right)], dtype="float64")
 
     # Copies of a text that several tasks hold are sketched by each and then counted once.
-    keys = texts.select("id", sketch("text").alias("keys")).groupBy("id").agg(F.first("keys").alias("keys"))
-    members = keys.select("id", F.explode("keys").alias("shared"))
-    groups = members.groupBy("shared").agg(F.count("*").alias("n"), F.min("id").alias("pivot")).where("n > 1")
-    members = members.join(groups, "shared").checkpoint()
-    wanted = members.select("id").distinct()
-    sequences = (texts.join(wanted, "id", "left_semi").groupBy("id").agg(F.first("text").alias("text"))
+    keys = texts.select("id", sketch("text").alias("keys")).groupBy("id").agg(F.first("keys").alias("keys")).checkpoint()
+    members = _grouped(keys.select("id", F.explode("keys").alias("shared")))
+    sequences = (texts.join(members.select("id").distinct(), "id", "left_semi")
+                 .groupBy("id").agg(F.first("text").alias("text"))
                  .select("id", sequence("text").alias("sequence")).checkpoint())
     links = None
-    while not members.isEmpty():
+    for level in range(LEVELS):
         small = members.where(F.col("n") <= PAIRWISE).select("shared", "id")
-        pairs = (small.alias("a").join(small.alias("b"), "shared").where("a.id < b.id")
-                 .select(F.col("a.id").alias("a"), F.col("b.id").alias("b")))
         stars = members.where((F.col("n") > PAIRWISE) & (F.col("id") != F.col("pivot")))
-        pairs = pairs.union(stars.select(F.col("pivot").alias("a"), F.col("id").alias("b"))).distinct()
-        judged = (pairs.join(sequences.select(F.col("id").alias("a"), F.col("sequence").alias("left")), "a")
-                  .join(sequences.select(F.col("id").alias("b"), F.col("sequence").alias("right")), "b")
-                  .select("a", "b", compare("left", "right").alias("similarity"))
-                  .where("similarity > 0").select("a", "b").checkpoint())
-        links = judged if links is None else links.union(judged)
-        rest = (stars.select("shared", "id", "pivot")
-                .join(judged.select(F.col("a").alias("pivot"), F.col("b").alias("id")), ["pivot", "id"], "left_anti")
-                .select("shared", "id"))
-        groups = rest.groupBy("shared").agg(F.count("*").alias("n"), F.min("id").alias("pivot")).where("n > 1")
-        members = rest.join(groups, "shared").checkpoint()
-    return links if links is not None else members.select(F.col("id").alias("a"), F.col("id").alias("b"))
+        pairs = (small.alias("a").join(small.alias("b"), "shared").where("a.id < b.id")
+                 .select(F.col("a.id").alias("a"), F.col("b.id").alias("b"))
+                 .union(stars.select(F.col("pivot").alias("a"), F.col("id").alias("b"))).distinct())
+        if links is not None:
+            pairs = pairs.join(links, ["a", "b"], "left_anti")
+        found = (pairs.join(sequences.select(F.col("id").alias("a"), F.col("sequence").alias("left")), "a")
+                 .join(sequences.select(F.col("id").alias("b"), F.col("sequence").alias("right")), "b")
+                 .select("a", "b", compare("left", "right").alias("similarity"))
+                 .where("similarity > 0").select("a", "b").checkpoint())
+        links = found if links is None else links.union(found)
+        if level + 1 < LEVELS:
+            rest = stars.join(links.toDF("pivot", "id"), ["pivot", "id"], "left_anti").select("shared", "id")
+            deeper = (rest.join(keys, "id").select("id", "shared", F.explode("keys").alias("key"))
+                      .select("id", F.xxhash64("shared", "key").alias("shared")))
+            members = _grouped(deeper)
+            if members.isEmpty():
+                break
+    return links
+
+
+def _grouped(members: DataFrame) -> DataFrame:
+    """Members of the groups with more than one text, with the group's size and pivot."""
+    groups = members.groupBy("shared").agg(F.count("*").alias("n"), F.min("id").alias("pivot")).where("n > 1")
+    return members.join(groups, "shared").checkpoint()
 
 
 def components(links: DataFrame) -> DataFrame:

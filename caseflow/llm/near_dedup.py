@@ -115,8 +115,9 @@ def _text_id(text: str):
     return F.md5(F.coalesce(F.col(text), F.lit("")).cast("binary"))
 
 
-def _links(texts: DataFrame, least: float) -> DataFrame:
-    """Verified links ``a, b`` between distinct texts (``id, text``)."""
+def _classes(texts: DataFrame, least: float) -> DataFrame:
+    """Classes of distinct texts (``id, text``) as ``id, root``; a text alike to no other is left out."""
+    ensure_checkpoint_dir(texts.sparkSession)
     @F.pandas_udf("array<long>")
     def sketch(batches: Iterator[pd.Series]) -> Iterator[pd.Series]:
         for batch in batches:
@@ -139,28 +140,31 @@ def _links(texts: DataFrame, least: float) -> DataFrame:
     sequences = (texts.join(members.select("id").distinct(), "id", "left_semi")
                  .groupBy("id").agg(F.first("text").alias("text"))
                  .select("id", sequence("text").alias("sequence")).checkpoint())
-    links = None
+    links, roots = None, None
     for level in range(LEVELS):
         small = members.where(F.col("n") <= PAIRWISE).select("shared", "id")
-        stars = members.where((F.col("n") > PAIRWISE) & (F.col("id") != F.col("pivot")))
         pairs = (small.alias("a").join(small.alias("b"), "shared").where("a.id < b.id")
-                 .select(F.col("a.id").alias("a"), F.col("b.id").alias("b"))
-                 .union(stars.select(F.col("pivot").alias("a"), F.col("id").alias("b"))).distinct())
-        if links is not None:
-            pairs = pairs.join(links, ["a", "b"], "left_anti")
-        found = (pairs.join(sequences.select(F.col("id").alias("a"), F.col("sequence").alias("left")), "a")
-                 .join(sequences.select(F.col("id").alias("b"), F.col("sequence").alias("right")), "b")
-                 .select("a", "b", compare("left", "right").alias("similarity"))
-                 .where("similarity > 0").select("a", "b").checkpoint())
+                 .select(F.col("a.id").alias("a"), F.col("b.id").alias("b"), F.lit(False).alias("star"))
+                 .union(members.where((F.col("n") > PAIRWISE) & (F.col("id") != F.col("pivot")))
+                        .select(F.col("pivot").alias("a"), F.col("id").alias("b"), F.lit(True).alias("star")))
+                 .groupBy("a", "b").agg(F.max("star").alias("star")))
+        judged = (pairs.join(sequences.select(F.col("id").alias("a"), F.col("sequence").alias("left")), "a")
+                  .join(sequences.select(F.col("id").alias("b"), F.col("sequence").alias("right")), "b")
+                  .select("a", "b", "star", (compare("left", "right") > 0).alias("alike")).checkpoint())
+        found = judged.where("alike").select("a", "b")
         links = found if links is None else links.union(found)
-        if level + 1 < LEVELS:
-            rest = stars.join(links.toDF("pivot", "id"), ["pivot", "id"], "left_anti").select("shared", "id")
-            deeper = (rest.join(keys, "id").select("id", "shared", F.explode("keys").alias("key"))
-                      .select("id", F.xxhash64("shared", "key").alias("shared")))
-            members = _grouped(deeper)
-            if members.isEmpty():
-                break
-    return links
+        roots = components(links)
+        if level + 1 == LEVELS:
+            break
+        # Texts that are already in their pivot's class need no further comparison.
+        apart = (judged.where("star and not alike").select(F.col("a").alias("pivot"), F.col("b").alias("id"))
+                 .join(roots, "id", "left").withColumn("own", F.coalesce("root", "id")).drop("root")
+                 .join(roots.toDF("pivot", "root"), "pivot", "left").where(F.col("own") != F.coalesce("root", "pivot")))
+        members = _grouped(apart.join(keys, "id").select("id", "pivot", F.explode("keys").alias("key"))
+                           .select("id", F.xxhash64("pivot", "key").alias("shared")))
+        if members.isEmpty():
+            break
+    return roots
 
 
 def _grouped(members: DataFrame) -> DataFrame:
@@ -190,11 +194,6 @@ def components(links: DataFrame) -> DataFrame:
         edges = after
 
 
-def _classes(texts: DataFrame, least: float) -> DataFrame:
-    ensure_checkpoint_dir(texts.sparkSession)
-    return components(_links(texts, least))
-
-
 def near_duplicate_classes(docs: DataFrame, least: float = SIMILARITY) -> DataFrame:
     """The class of every row of ``docs``: ``doc_id, class_id, class_size``.
 

@@ -7,9 +7,9 @@ in content and in order. Texts that share a sketch are compared by a banded alig
 their shingles, and the pairs that reach the threshold are joined to classes.
 
 Equal texts are handled once: everything below works on distinct texts. A group of texts
-sharing a sketch is not expanded into all pairs when it is large. Its members are compared
-with one pivot, and those that differ from it are grouped anew by two shared sketches, then
-by three, which tells apart texts that have little more than a common passage.
+sharing a sketch is not expanded into all pairs when it is large: its members are compared
+with one pivot. Similar texts share several sketches, each with a pivot of its own, so they
+still meet in one class.
 """
 
 from __future__ import annotations
@@ -28,10 +28,9 @@ from caseflow.session import ensure_checkpoint_dir
 
 SHINGLE = 5        # words
 SIMILARITY = 0.8   # aligned shingles over all shingles of both texts
-SKETCHES = 12      # a pair at the threshold shares none with a chance of 1 in 5,000
-SAMPLED = 3        # shingles in a sketch
-PAIRWISE = 8       # groups up to this size are compared in pairs
-LEVELS = 3         # sketches that the members of a group share at most
+SKETCHES = 24      # a pair at the threshold shares none with a chance of 1 in 1,500
+SAMPLED = 6        # shingles in a sketch
+PAIRWISE = 12      # groups up to this size are compared in pairs
 
 ORDERS = np.random.default_rng(5).integers(0, 2 ** 63, (SKETCHES, 1), np.uint64) * np.uint64(2) + np.uint64(1)
 
@@ -135,42 +134,22 @@ def _classes(texts: DataFrame, least: float) -> DataFrame:
                              for a, b in zip(left, right)], dtype="float64")
 
     # Copies of a text that several tasks hold are sketched by each and then counted once.
-    keys = texts.select("id", sketch("text").alias("keys")).groupBy("id").agg(F.first("keys").alias("keys")).checkpoint()
-    members = _grouped(keys.select("id", F.explode("keys").alias("shared")))
+    keys = texts.select("id", sketch("text").alias("keys")).groupBy("id").agg(F.first("keys").alias("keys"))
+    members = keys.select("id", F.explode("keys").alias("shared"))
+    groups = members.groupBy("shared").agg(F.count("*").alias("n"), F.min("id").alias("pivot")).where("n > 1")
+    members = members.join(groups, "shared").checkpoint()
     sequences = (texts.join(members.select("id").distinct(), "id", "left_semi")
                  .groupBy("id").agg(F.first("text").alias("text"))
                  .select("id", sequence("text").alias("sequence")).checkpoint())
-    links, roots = None, None
-    for level in range(LEVELS):
-        small = members.where(F.col("n") <= PAIRWISE).select("shared", "id")
-        pairs = (small.alias("a").join(small.alias("b"), "shared").where("a.id < b.id")
-                 .select(F.col("a.id").alias("a"), F.col("b.id").alias("b"), F.lit(False).alias("star"))
-                 .union(members.where((F.col("n") > PAIRWISE) & (F.col("id") != F.col("pivot")))
-                        .select(F.col("pivot").alias("a"), F.col("id").alias("b"), F.lit(True).alias("star")))
-                 .groupBy("a", "b").agg(F.max("star").alias("star")))
-        judged = (pairs.join(sequences.select(F.col("id").alias("a"), F.col("sequence").alias("left")), "a")
-                  .join(sequences.select(F.col("id").alias("b"), F.col("sequence").alias("right")), "b")
-                  .select("a", "b", "star", (compare("left", "right") > 0).alias("alike")).checkpoint())
-        found = judged.where("alike").select("a", "b")
-        links = found if links is None else links.union(found)
-        roots = components(links)
-        if level + 1 == LEVELS:
-            break
-        # Texts that are already in their pivot's class need no further comparison.
-        apart = (judged.where("star and not alike").select(F.col("a").alias("pivot"), F.col("b").alias("id"))
-                 .join(roots, "id", "left").withColumn("own", F.coalesce("root", "id")).drop("root")
-                 .join(roots.toDF("pivot", "root"), "pivot", "left").where(F.col("own") != F.coalesce("root", "pivot")))
-        members = _grouped(apart.join(keys, "id").select("id", "pivot", F.explode("keys").alias("key"))
-                           .select("id", F.xxhash64("pivot", "key").alias("shared")))
-        if members.isEmpty():
-            break
-    return roots
-
-
-def _grouped(members: DataFrame) -> DataFrame:
-    """Members of the groups with more than one text, with the group's size and pivot."""
-    groups = members.groupBy("shared").agg(F.count("*").alias("n"), F.min("id").alias("pivot")).where("n > 1")
-    return members.join(groups, "shared").checkpoint()
+    small = members.where(F.col("n") <= PAIRWISE).select("shared", "id")
+    pairs = (small.alias("a").join(small.alias("b"), "shared").where("a.id < b.id")
+             .select(F.col("a.id").alias("a"), F.col("b.id").alias("b"))
+             .union(members.where((F.col("n") > PAIRWISE) & (F.col("id") != F.col("pivot")))
+                    .select(F.col("pivot").alias("a"), F.col("id").alias("b"))).distinct())
+    return components(
+        pairs.join(sequences.select(F.col("id").alias("a"), F.col("sequence").alias("left")), "a")
+        .join(sequences.select(F.col("id").alias("b"), F.col("sequence").alias("right")), "b")
+        .where(compare("left", "right") > 0).select("a", "b"))
 
 
 def components(links: DataFrame) -> DataFrame:

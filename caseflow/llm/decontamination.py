@@ -24,7 +24,7 @@ GRAM = 10             # bytes of an n-gram; shorter items name no passage and ar
 WALKS = 24            # a copy with the most edits agrees in one of so many samples with 99 % or more
 SAMPLED = 6           # places compared in each walk
 ITEM_BYTES = 1 << 25  # items handed to every task at once; more are searched for in turns
-SLAB = 1 << 21        # bytes searched at a time
+SLAB = 1 << 20        # bytes searched at a time
 
 # ASCII letters in lower case, digits and all bytes of other characters; the rest is blank.
 FOLD = np.array([c + 32 if 65 <= c <= 90 else c if c >= 128 or chr(c).isalnum() else 32 for c in range(256)], np.uint8)
@@ -39,13 +39,13 @@ def folded(data: bytes) -> tuple[np.ndarray, np.ndarray]:
 
 
 def _grams(low: np.ndarray) -> np.ndarray:
-    """A 22-bit hash of each n-gram."""
+    """A 20-bit hash of each n-gram."""
     one = low.astype(np.uint64) * np.uint64(0x9E3779B97F4A7C15)
     join = lambda a, b, m: (a[:len(b)] * np.uint64(m) + b) ^ (b >> np.uint64(31))
     two = join(one, one[1:], 0xBF58476D1CE4E5B9)
     four = join(two, two[2:], 0x94D049BB133111EB)
     eight = join(four, four[4:], 0xD6E8FEB86659FD93)
-    return (join(eight, two[8:], 0xCA9B0A4E5A1F3B65) * np.uint64(0xE7037ED1A0B428DB) >> np.uint64(42)).astype(np.int64)
+    return (join(eight, two[8:], 0xCA9B0A4E5A1F3B65) * np.uint64(0xE7037ED1A0B428DB) >> np.uint64(44)).astype(np.int64)
 
 
 @dataclass
@@ -57,7 +57,7 @@ class Index:
     """
 
     items: list[tuple[int | None, bytes]]
-    seen: np.ndarray = field(default_factory=lambda: np.zeros(1 << 22, np.uint64))
+    seen: np.ndarray = field(default_factory=lambda: np.zeros(1 << 20, np.uint64))
     sizes: list[tuple[int, int]] = field(default_factory=list)
     groups: list[dict[int, list[int]]] = field(default_factory=list)
 
@@ -66,7 +66,7 @@ class Index:
                             key=lambda x: len(x[1]))
         self.items = [x for x in self.items if len(x[1]) >= GRAM]
         rng = np.random.default_rng(3)
-        self.steps = rng.integers(0, 2, (4096, WALKS, 256), np.uint8)
+        self.steps = rng.integers(0, 2, (1024, WALKS, 256), np.uint8)
         first = 0
         while first < len(self.items):
             size = len(self.items[first][1])
@@ -117,7 +117,7 @@ class Index:
         for group, ((size, least), table) in enumerate(zip(self.sizes, self.groups)):
             end = np.minimum(starts + size - GRAM + 1, len(count) - 1)
             own = starts[count[end] - count[np.minimum(starts, end)] >= least]
-            for block in np.array_split(own, len(own) // 4096 + 1):
+            for block in np.array_split(own, len(own) // 1024 + 1):
                 # Few of the windows full of benchmark n-grams have those of items of their length.
                 inside = np.minimum(block[:, None] + np.arange(size - GRAM + 1), len(grams) - 1)
                 block = block[np.count_nonzero(grams[inside] & self._bit(group), axis=1) >= least]

@@ -49,8 +49,8 @@ class ByteNet:
         def flush() -> None:
             if held:
                 data, starts, rows = _joined(held)
-                pooled.append(_responses(data, starts, tables))
-                owner.append(rows)
+                pooled.append(_responses(data, starts, tables)[rows >= 0])
+                owner.append(rows[rows >= 0])
                 held.clear()
 
         for row, text in enumerate(texts):
@@ -74,15 +74,19 @@ def _sigmoid(x: np.ndarray) -> np.ndarray:
 
 
 def _joined(held: list[tuple[int, bytes]]) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """The pieces in one array, zero bytes after each; where its chunks start; whose they are."""
+    """The pieces in one array, zero bytes after each; where its chunks start; whose they are.
+
+    The zero bytes between two pieces form a chunk of nobody's (-1), as filters there see both."""
     starts, rows, parts, at = [], [], [], 0
     for row, piece in held:
         windows = max(1, len(piece) - WIDTH + 1)
         own = range(at, at + windows, CHUNK)
         starts.extend(own)
         rows.extend([row] * len(own))
-        parts.append(piece + bytes(WIDTH))
-        at += len(piece) + WIDTH
+        starts.append(at + len(piece) + 1)
+        rows.append(-1)
+        parts.append(piece + bytes(2 * WIDTH))
+        at += len(piece) + 2 * WIDTH
     return np.frombuffer(b"".join(parts), np.uint8), np.array(starts), np.array(rows)
 
 

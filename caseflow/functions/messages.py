@@ -25,6 +25,10 @@ SURVEY_KEYS = ["survey_id", "case_no", "survey_timestamp", "Q1", "Q2", "Q3", "Q4
 
 TIMESTAMP_FORMAT = "yyyy-MM-dd HH:mm:ss"
 _TIMESTAMP_SHAPE = r"^[0-9]{4}-[0-9]{2}-[0-9]{2} [0-9]{2}:[0-9]{2}:[0-9]{2}$"
+_STRICT = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
+# The next bare number of a JSON text, after everything else and whole strings before it.
+_BARE_NUMBER = (r'\G((?:[^"0-9-]++|"(?:[^"\\]++|\\.)*+")*+)'
+                r'(-?[0-9]++(?:\.[0-9]++)?+(?:[eE][+-]?[0-9]++)?+)')
 _INTEGER_SHAPE = r"^[+-]?[0-9]+$"
 
 
@@ -49,11 +53,19 @@ def _string_struct(keys: list[str]) -> str:
 
 
 def json_array(value: Column | str) -> Column:
-    """The value's elements as JSON texts; a bare object becomes a one-element
-    array; NULL when the value is not a JSON array or object."""
+    """The value's elements as JSON texts, bare numbers as text with their literal.
+
+    A bare object becomes a one-element array, any other single JSON value an empty
+    one. NULL when the value is not exactly one valid JSON value.
+    """
     v = _c(value)
-    wrapped = F.when(v.rlike(r"^\s*\{"), F.concat(F.lit("["), v, F.lit("]"))).otherwise(v)
-    return F.from_json(wrapped, "array<string>")
+    alone = F.from_json(F.concat(F.lit('{"v":'), v, F.lit("}")), "struct<v: string>", _STRICT)["v"].isNotNull()
+    single = F.size(F.from_json(F.concat(F.lit("["), v, F.lit("]")), "array<string>", _STRICT)) == 1
+    quoted = F.regexp_replace(v, _BARE_NUMBER, '$1"$2"')
+    elements = (F.when(v.rlike(r"^\s*\{"), F.from_json(F.concat(F.lit("["), quoted, F.lit("]")), "array<string>", _STRICT))
+                .when(v.rlike(r"^\s*\["), F.from_json(quoted, "array<string>", _STRICT))
+                .otherwise(F.array().cast("array<string>")))
+    return F.when(F.trim(v) == "null", F.array().cast("array<string>")).when(alone & single, elements)
 
 
 def _missing_keys(obj: Column, keys: list[str]) -> Column:

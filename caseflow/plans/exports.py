@@ -76,13 +76,14 @@ def kpi_rows_to_keyed_store(spark: SparkSession, tables_dir: str, root: str | No
                                                 priority_lookup(t["categories"], t["priorities"]),
                                                 as_of, "day", t["categories"])))
     writes.append(("survey_kpi_day", survey_kpi_row(fact_surveys_at(t, as_of), as_of, "day")))
-    for seq, (table, rows) in enumerate(writes):
-        keyed_store(spark, root, table, fmt, **options).write(rows, seq=seq)
+    for table, rows in writes:
+        keyed_store(spark, root, table, fmt, **options).write(rows)
     summaries = []
-    for table, keys in KEYED_TABLES.items():
-        raw = keyed_store(spark, root, table, fmt, **options).raw()
-        summaries.append(raw.agg(F.lit(table).alias("table"), F.count(F.lit(1)).alias("rows_written"),
-                                 F.count_distinct(F.struct(*keys)).alias("rows_visible")))
+    for table in KEYED_TABLES:
+        store = keyed_store(spark, root, table, fmt, **options)
+        written = store.raw().agg(F.count(F.lit(1)).alias("rows_written"))
+        visible = store.read().agg(F.count(F.lit(1)).alias("rows_visible"))
+        summaries.append(written.join(visible).select(F.lit(table).alias("table"), "rows_written", "rows_visible"))
     out = summaries[0]
     for s in summaries[1:]:
         out = out.unionByName(s)

@@ -231,7 +231,9 @@ def run_survey_load(wh: Warehouse, landed: DataFrame, as_of: dt.datetime,
     delta = feed_delta(landed, marks, as_of, lookback)
     new_marks = next_marks(delta)
     candidates = survey_ops.select_surveys(delta, compare=compare)
-    stored = restrict_to_keys(read_facts(wh, FACT_SURVEY).select("case_no"), delta, "case_no")
+    stored = read_facts(wh, FACT_SURVEY).select("case_no")
+    if wh.read(FACT_SURVEY) is not None:
+        stored = restrict_to_keys(stored, delta, "case_no")
     chosen = survey_ops.new_surveys(candidates, stored)
     rows = chosen.select(*SURVEY_COLUMNS, ts_lit(as_of).alias("row_insertion_dttm"),
                          F.col("row_insertion_dttm").alias("landed_at"))

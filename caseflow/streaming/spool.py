@@ -17,7 +17,7 @@ from caseflow.session import prepare
 def read_spool(spark: SparkSession, spool_dir: str, files_per_batch: int = 1) -> DataFrame:
     """Stream ``topic, value`` from ``<spool_dir>/<topic>/<file>`` lines."""
     lines = (prepare(spark).readStream.option("maxFilesPerTrigger", files_per_batch)
-             .option("recursiveFileLookup", "true").text(spool_dir))
+             .option("recursiveFileLookup", "true").option("lineSep", "\n").text(spool_dir))
     path = F.col("_metadata.file_path")
     return lines.select(F.element_at(F.split(path, "/"), -2).alias("topic"), F.col("value"))
 

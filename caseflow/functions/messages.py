@@ -30,6 +30,8 @@ _STRICT = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
 _BARE_NUMBER = (r'\G((?:[^"0-9-]++|"(?:[^"\\]++|\\.)*+")*+)'
                 r'(-?[0-9]++(?:\.[0-9]++)?+(?:[eE][+-]?[0-9]++)?+)')
 _INTEGER_SHAPE = r"^[+-]?[0-9]+$"
+# Place of an object in its message's array; parsed rows carry it on request.
+OBJECT_NO = "object_no"
 
 
 def _c(c: Column | str) -> Column:
@@ -65,7 +67,7 @@ def json_array(value: Column | str) -> Column:
     elements = (F.when(v.rlike(r"^\s*\{"), F.from_json(F.concat(F.lit("["), quoted, F.lit("]")), "array<string>", _STRICT))
                 .when(v.rlike(r"^\s*\["), F.from_json(quoted, "array<string>", _STRICT))
                 .otherwise(F.array().cast("array<string>")))
-    return F.when(F.trim(v) == "null", F.array().cast("array<string>")).when(alone & single, elements)
+    return F.when(v.rlike(r"^\s*null\s*$"), F.array().cast("array<string>")).when(alone & single, elements)
 
 
 def _missing_keys(obj: Column, keys: list[str]) -> Column:
@@ -92,14 +94,14 @@ def survey_object_rejected(obj: Column) -> Column:
 
 def _objects(messages: DataFrame, topic: str, carry: list[str]) -> DataFrame:
     return (messages.where((F.col("topic") == topic) & F.col("value").isNotNull())
-            .select("topic", "partition_no", "offset_no", *carry,
-                    F.explode(json_array("value")).alias("obj"))
+            .select("topic", "partition_no", "offset_no", *[c for c in carry if c != OBJECT_NO],
+                    F.posexplode(json_array("value")).alias(OBJECT_NO, "obj"))
             .where(F.col("obj").isNotNull()))
 
 
 def parse_case_messages(messages: DataFrame, topic: str = CASE_TOPIC, carry: list[str] | None = None) -> DataFrame:
     """Typed case rows, one per accepted object, with the message coordinates
-    (and any ``carry`` columns of the message)."""
+    (and any ``carry`` columns of the message, or ``OBJECT_NO``)."""
     carry = carry or []
     objs = _objects(messages, topic, carry)
     f = F.from_json("obj", _string_struct(CASE_KEYS))

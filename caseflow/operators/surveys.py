@@ -19,6 +19,13 @@ from caseflow.schemas import SCORED_ANSWERS
 GROUP = "case_no"
 
 
+def _answer_value(compare: str):
+    """How answers compare: as text or as whole numbers."""
+    if compare not in ("text", "numeric"):
+        raise ValueError("compare must be 'text' or 'numeric'")
+    return F.col if compare == "text" else whole_number
+
+
 def earliest_surveys(df: DataFrame, group: list[str] | None = None) -> DataFrame:
     """Rows whose ``survey_timestamp`` equals the smallest of their case.
 
@@ -40,10 +47,8 @@ def best_surveys(df: DataFrame, compare: str = "text", group: list[str] | None =
     A row with any of the four missing is never kept; if the maxima sit on
     different rows the case keeps nothing; exact ties all stay; q4 plays no part.
     """
-    if compare not in ("text", "numeric"):
-        raise ValueError("compare must be 'text' or 'numeric'")
     keys = [GROUP] + (group or [])
-    value = (lambda q: F.col(q)) if compare == "text" else (lambda q: whole_number(q))
+    value = _answer_value(compare)
     scored = df.select("*", *[value(q).alias(f"_v{q}") for q in SCORED_ANSWERS])
     tops = scored.groupBy(*keys).agg(*[F.max(f"_v{q}").alias(f"_m{q}") for q in SCORED_ANSWERS])
     joined = scored.join(tops, keys, "inner")
@@ -63,9 +68,21 @@ def select_surveys(landed: DataFrame, group: list[str] | None = None, compare: s
 
     Per feed the latest landing of each response, both feeds together (a
     response present in both stays twice), then earliest and best (by text
-    unless ``compare="numeric"``).
+    unless ``compare="numeric"``). The top answers are taken per case and survey
+    time first, so that finding a case's earliest time also finds its top answers
+    and one join back is enough.
     """
-    return best_surveys(earliest_surveys(latest_per_feed(landed, group), group), compare, group)
+    keys = [GROUP] + (group or [])
+    value = _answer_value(compare)
+    latest = latest_per_feed(landed, group).where(F.col("survey_timestamp").isNotNull())
+    scored = latest.select("*", *[value(q).alias(f"_v{q}") for q in SCORED_ANSWERS])
+    tops = scored.groupBy(*keys, "survey_timestamp").agg(*[F.max(f"_v{q}").alias(f"_m{q}") for q in SCORED_ANSWERS])
+    first = tops.groupBy(*keys).agg(F.min(F.struct(F.col("survey_timestamp").alias("at"),
+                                                   *[f"_m{q}" for q in SCORED_ANSWERS])).alias("_first"))
+    keep = F.col("survey_timestamp") == F.col("_first.at")
+    for q in SCORED_ANSWERS:
+        keep = keep & (F.col(f"_v{q}") == F.col(f"_first._m{q}"))
+    return scored.join(first, keys, "inner").where(keep).select(*latest.columns)
 
 
 def new_surveys(candidates: DataFrame, stored: DataFrame | None) -> DataFrame:

@@ -237,7 +237,7 @@ def _objects(topic: str) -> str:
    CASE WHEN regexp_matches(value, '^\\s*\\{{') THEN '[' || value || ']' ELSE value END AS w FROM tm
    WHERE topic = '{topic}' AND value IS NOT NULL),
 mo AS (SELECT topic, partition_no, offset_no, unnest(CAST(json_extract(w, '$[*]') AS VARCHAR[])) AS obj FROM mv
-   WHERE coalesce(CASE WHEN json_valid(w) THEN json_type(w) END, '') = 'ARRAY'),
+   WHERE json_valid(value) AND coalesce(CASE WHEN json_valid(w) THEN json_type(w) END, '') = 'ARRAY'),
 mk AS (SELECT *, json_keys(obj) AS ks FROM mo WHERE obj IS NOT NULL AND json_type(obj) <> 'NULL')"""
 
 
@@ -490,3 +490,44 @@ QUERIES["kpi_rows_to_keyed_store"] = _with(CV, SR) + " UNION ALL ".join([
     "SELECT 'case_kpi_day', 1, 1",
     "SELECT 'survey_kpi_day', 1, 1",
 ])
+
+QUERIES["compact_landing_tables"] = _with(CV, SR) + " UNION ALL ".join(
+    f"""SELECT '{source}' AS source, feed, CAST(row_insertion_dttm AS DATE) AS landing_date, count(*) AS rows_before,
+ count(*) FILTER (WHERE rn = 1) AS rows_after FROM (SELECT *, row_number() OVER (PARTITION BY feed, {key}
+   ORDER BY row_insertion_dttm DESC) AS rn FROM {table}) GROUP BY ALL"""
+    for source, table, key in (("case", "cv", "case_no, last_modified_timestamp"), ("survey", "sr", "survey_id, case_no")))
+
+QUERIES["sla_breaches_by_call_center"] = _with(CV, CASE_ASOF, CURRENT, """ct AS (SELECT case_no,
+ min(create_timestamp) AS started, min(last_modified_timestamp) FILTER (WHERE lower(trim(status)) = 'closed') AS resolved
+ FROM cl GROUP BY case_no)""") + f"""SELECT call_center_id, priority_key, count(*) AS total_cases,
+ count(resolved) AS resolved_cases, count(*) FILTER (WHERE epoch_us(coalesce(resolved, runat.a)) - epoch_us(started)
+   > {_num('sla')} * 3600000000) AS breached_cases,
+ avg((epoch_us(resolved) - epoch_us(started)) / 3600000000.0) AS avg_resolution_hours
+ FROM runat, cur JOIN ct ON cur.case_no = ct.case_no AND started IS NOT NULL
+ JOIN categories c ON cur.category = c.category_key AND cur.sub_category = c.sub_category_key
+ JOIN priorities p ON c.priority = p.priority_key GROUP BY ALL"""
+
+
+def _in_range(label: str) -> str:
+    r = f"{label}_response_range"
+    return (f"(CASE WHEN contains({r}, '-') THEN {_num('answer')} BETWEEN CAST(split_part({r}, '-', 1) AS BIGINT) "
+            f"AND CAST(split_part({r}, '-', 2) AS BIGINT) ELSE trim(answer) = {r} END)")
+
+
+QUERIES["question_scorecard_by_department"] = _with(CV, SR, BOTH_ASOF, CURRENT, FS, "an AS (" + " UNION ALL ".join(
+    f"SELECT case_no, 'Q{i}' AS question_id, q{i} AS answer FROM fs" for i in range(1, 6)) + ")", f"""bd AS (
+ SELECT department, question_id, CASE WHEN {_in_range('negative')} THEN 'negative' WHEN {_in_range('neutral')}
+  THEN 'neutral' WHEN {_in_range('positive')} THEN 'positive' ELSE 'unbanded' END AS band
+ FROM an JOIN questions USING (question_id) LEFT JOIN cur ON an.case_no = cur.case_no
+ LEFT JOIN products ON product_id = product_code)""") + "SELECT department, question_id, " + ", ".join(
+    f"count(*) FILTER (WHERE band = '{b}') AS {b}_count" for b in ("negative", "neutral", "positive", "unbanded")) \
+    + " FROM bd GROUP BY ALL"
+
+QUERIES["survey_sentiment_by_manager"] = "WITH RECURSIVE " + _with(CV, SR, BOTH_ASOF, CURRENT, FS, f"""team AS (
+ SELECT emp_key, manager FROM employees WHERE manager IS NOT NULL UNION
+ SELECT team.emp_key, e.manager FROM team JOIN employees e ON team.manager = e.emp_key WHERE e.manager IS NOT NULL),
+es AS (SELECT created_employee_key AS emp_key, {SENTIMENT} AS sentiment FROM fs JOIN cur ON fs.case_no = cur.case_no)
+""").removeprefix("WITH ") + """SELECT team.manager AS emp_key, count(DISTINCT team.emp_key) AS team_size,
+""" + ", ".join(f"count(*) FILTER (WHERE sentiment = '{s}') AS {s}_count" for s in ("positive", "neutral", "negative")) \
+    + """ FROM team JOIN employees m ON team.manager = m.emp_key LEFT JOIN es ON team.emp_key = es.emp_key
+ GROUP BY team.manager"""

@@ -8,23 +8,28 @@ typed rows with the same rules batch and streaming share.
 
 from __future__ import annotations
 
+import datetime as dt
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from caseflow.functions import lines as L
 from caseflow.functions import messages as M
 from caseflow.functions.times import ts_lit
 from caseflow.operators.dedupe import latest_per_key
 from caseflow.plans.common import Tables, daily_run_time, new_warehouse
-from caseflow.schemas import (CASE_COLUMNS, LANDED_CASE_COLUMNS, LANDED_SURVEY_COLUMNS,
-                              SURVEY_COLUMNS)
+from caseflow.schemas import (CASE_COLUMNS, CASE_TYPES, LANDED_CASE_COLUMNS, LANDED_SURVEY_COLUMNS,
+                              SURVEY_COLUMNS, SURVEY_TYPES)
 from caseflow.sources.keyed import KeyedTable
 from caseflow.sources.tables import Warehouse
 
-CASE_DAILY = "case_daily"
-SURVEY_DAILY = "survey_daily"
-CASE_FILE_KEY = ["case_no", "last_modified_timestamp"]
-SURVEY_FILE_KEY = ["survey_id", "case_no"]
+CASE_DAILY, CASE_REALTIME = "case_daily", "case_realtime"
+SURVEY_DAILY, SURVEY_REALTIME = "survey_daily", "survey_realtime"
+CASE_KEY = ["case_no", "last_modified_timestamp"]
+SURVEY_KEY = ["survey_id", "case_no"]
+LANDING_KEYS = {CASE_DAILY: CASE_KEY, CASE_REALTIME: CASE_KEY, SURVEY_DAILY: SURVEY_KEY, SURVEY_REALTIME: SURVEY_KEY}
+LANDING_DATE = "landing_date"
 
 
 def case_file_rows(lines: DataFrame) -> tuple[DataFrame, DataFrame]:
@@ -43,33 +48,56 @@ def survey_file_rows(lines: DataFrame) -> tuple[DataFrame, DataFrame]:
     return accepted, rejected
 
 
-def land_files(wh: Warehouse, accepted: DataFrame, rejected: DataFrame, key: list[str],
-               columns: list[str], table: str, as_of) -> DataFrame:
-    """One row per key (the last line by file and line number wins), stamped,
-    written to the keyed landing table; rejects go to its quarantine."""
-    last = latest_per_key(accepted, key, ["file_name", "line_no"])
-    rows = last.select(*columns, ts_lit(as_of).alias("row_insertion_dttm"))
-    store = KeyedTable(wh.spark, key, wh.path(table))
-    store.write(rows)
-    wh.append(rejected.withColumn("quarantined_at", ts_lit(as_of)), f"{table}_rejects")
-    return store.read()
+def landing_table(wh: Warehouse, table: str) -> KeyedTable:
+    """A landing table: last write per key, partitioned by landing date."""
+    return KeyedTable(wh.spark, LANDING_KEYS[table], wh.path(table), partition_by=LANDING_DATE)
+
+
+def land(wh: Warehouse, table: str, rows: DataFrame, as_of: dt.datetime) -> None:
+    """Write rows (one per key) stamped ``as_of``, except those the table already shows."""
+    landing_table(wh, table).write_changes(rows, {
+        "row_insertion_dttm": ts_lit(as_of), LANDING_DATE: F.lit(as_of.date())})
+
+
+def set_aside(wh: Warehouse, table: str, key: list[str], rejected: DataFrame, as_of: dt.datetime) -> None:
+    """Keep rejected input of ``table`` for repair, each piece once."""
+    KeyedTable(wh.spark, key, wh.path(f"{table}_rejects")).write_changes(
+        rejected.distinct(), {"quarantined_at": ts_lit(as_of)})
+
+
+def read_landed(wh: Warehouse, table: str, since: dt.datetime | None = None) -> DataFrame:
+    """A landing table's rows, one per key; with ``since`` only partitions of that date
+    and later are read."""
+    columns, types = (CASE_COLUMNS, CASE_TYPES) if table.startswith("case") else (SURVEY_COLUMNS, SURVEY_TYPES)
+    store = landing_table(wh, table)
+    if not store.written():
+        schema = T.StructType([T.StructField(c, types[c]) for c in columns]
+                              + [T.StructField("row_insertion_dttm", T.TimestampType())])
+        return wh.spark.createDataFrame([], schema)
+    where = None if since is None else F.col(LANDING_DATE) >= F.lit(since.date())
+    return store.read(where).select(*columns, "row_insertion_dttm")
+
+
+def land_files(wh: Warehouse, table: str, accepted: DataFrame, rejected: DataFrame, as_of: dt.datetime) -> DataFrame:
+    """Land accepted lines, the last per key by file and line number; set rejects aside."""
+    last = latest_per_key(accepted, LANDING_KEYS[table], ["file_name", "line_no"])
+    land(wh, table, last.drop("file_name", "line_no"), as_of)
+    set_aside(wh, table, ["file_name", "line_no"], rejected, as_of)
+    return read_landed(wh, table)
 
 
 def land_case_files(spark: SparkSession, tables_dir: str, as_of=None, warehouse: str | None = None) -> DataFrame:
     """Land the daily case files into the daily case landing table."""
-    t = Tables(spark, tables_dir)
-    accepted, rejected = case_file_rows(t["daily_lines"])
+    lines = Tables(spark, tables_dir)["daily_lines"]
     wh = new_warehouse(spark, "landing", warehouse)
-    return land_files(wh, accepted, rejected, CASE_FILE_KEY, CASE_COLUMNS, CASE_DAILY, daily_run_time(as_of))
+    return land_files(wh, CASE_DAILY, *case_file_rows(lines), daily_run_time(as_of))
 
 
 def land_survey_files(spark: SparkSession, tables_dir: str, as_of=None, warehouse: str | None = None) -> DataFrame:
     """Land the daily survey files into the daily survey landing table, answers as text."""
-    t = Tables(spark, tables_dir)
-    accepted, rejected = survey_file_rows(t["daily_lines"])
+    lines = Tables(spark, tables_dir)["daily_lines"]
     wh = new_warehouse(spark, "landing", warehouse)
-    return land_files(wh, accepted, rejected, SURVEY_FILE_KEY, SURVEY_COLUMNS, SURVEY_DAILY,
-                      daily_run_time(as_of))
+    return land_files(wh, SURVEY_DAILY, *survey_file_rows(lines), daily_run_time(as_of))
 
 
 def daily_file_rejects(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -52,8 +52,8 @@ def shared_dir(spark: SparkSession) -> str:
     """The shared folder named by ``spark.checkpoint.dir``.
 
     On a cluster this must be storage every executor can reach; it is read from
-    the session. Only when nothing is configured (a local test session) is a
-    fresh local folder created and registered as the checkpoint folder.
+    the session, and a cluster session without one is an error. A local session
+    gets a fresh local folder, registered as its checkpoint folder.
     """
     configured = spark.conf.get("spark.checkpoint.dir", None)
     if configured:
@@ -61,11 +61,18 @@ def shared_dir(spark: SparkSession) -> str:
     current = _checkpoint_dir(spark)
     if current:
         return current.rstrip("/")
+    if not is_local(spark.conf.get("spark.master", "")):
+        raise ValueError("set spark.checkpoint.dir to a folder that the whole cluster shares")
     local = tempfile.mkdtemp(prefix="caseflow-")
     spark.sparkContext.setCheckpointDir(local)
     return local
 
 
+def is_local(master: str) -> bool:
+    """True when driver and executors are one process and share its disk."""
+    return master == "local" or master.startswith("local[")
+
+
 def _checkpoint_dir(spark: SparkSession) -> str | None:
     """The context's checkpoint folder; None when unset or when the session has
     no local context (Spark Connect, where the server's setting applies)."""
@@ -77,11 +84,9 @@ def _checkpoint_dir(spark: SparkSession) -> str | None:
 
 def ensure_checkpoint_dir(spark: SparkSession) -> None:
     """Make ``DataFrame.checkpoint`` write to the shared folder."""
-    try:
-        if spark.sparkContext.getCheckpointDir() is None:
-            spark.sparkContext.setCheckpointDir(shared_dir(spark))
-    except Exception:
-        return
+    folder = shared_dir(spark)
+    if _checkpoint_dir(spark) is None and not spark.conf.get("spark.remote", None):
+        spark.sparkContext.setCheckpointDir(folder)
 
 
 def run_dir(spark: SparkSession, label: str) -> str:

@@ -10,6 +10,8 @@ write and the mark write leaves the old mark in place.
 from __future__ import annotations
 
 import datetime as dt
+import time
+import uuid
 
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
@@ -43,6 +45,26 @@ def write_table(df: DataFrame, fmt: str, path: str | None = None, mode: str = "a
         writer.save()
 
 
+# Error conditions of a table that was never written, or only without rows.
+NEVER_WRITTEN = ("PATH_NOT_FOUND", "UNABLE_TO_INFER_SCHEMA")
+
+
+def read_if_written(spark: SparkSession, fmt: str, path: str) -> DataFrame | None:
+    """The table at ``path``, or None when nothing with rows was ever written there.
+
+    Uses only the reader, so it works on any file system. Any other failure is
+    raised: a load must not take an unreadable table for an empty one.
+    """
+    try:
+        df = spark.read.format(fmt).load(path)
+        df.schema  # resolve now, so a missing table is detected here
+        return df
+    except AnalysisException as error:
+        if error.getCondition() in NEVER_WRITTEN:
+            return None
+        raise
+
+
 MARK_SCHEMA = T.StructType([
     T.StructField("last_modified_date", T.DateType()),
     T.StructField("last_modified_ts", T.TimestampType()),
@@ -60,18 +82,8 @@ class Warehouse:
         return f"{self.root}/{name}"
 
     def read(self, name: str, fmt: str = "parquet") -> DataFrame | None:
-        """The stored table, or None when nothing with rows was ever written to it.
-
-        Uses only the reader (works on any file system and over Spark Connect):
-        a missing folder, or a partitioned table whose writes held no rows, has
-        no schema to read.
-        """
-        try:
-            df = self.spark.read.format(fmt).load(self.path(name))
-            df.schema  # resolve now, so a missing table is detected here
-            return df
-        except AnalysisException:
-            return None
+        """The stored table, or None when nothing with rows was ever written to it."""
+        return read_if_written(self.spark, fmt, self.path(name))
 
     def append(self, df: DataFrame, name: str, fmt: str = "parquet",
                partition_by: list[str] | None = None) -> None:
@@ -84,6 +96,27 @@ class Warehouse:
            .option("partitionOverwriteMode", "dynamic")
            .partitionBy(*partition_by).save(self.path(name)))
 
+    # Whole-table replacement ----------------------------------------------------------
+
+    def publish(self, df: DataFrame, name: str, partition_by: list[str] | None = None) -> None:
+        """Replace table ``name`` by ``df``, which may read the present version.
+
+        The rows go to a new folder, and only its entry in the version list, written
+        last, makes readers switch. A stop before that leaves the old version whole.
+        Old versions stay on disk for readers that still use them.
+        """
+        version = f"{time.time_ns()}-{uuid.uuid4().hex[:8]}"
+        write_table(df, "parquet", f"{self.path(name)}/{version}", "errorifexists", partition_by)
+        entry = self.spark.createDataFrame([(version,)], "version string")
+        self.append(entry.coalesce(1), f"_versions/{name}")
+
+    def published(self, name: str) -> DataFrame | None:
+        """The current version of a table written by ``publish``, or None."""
+        versions = self.read(f"_versions/{name}")
+        if versions is None:
+            return None
+        return self.read(f"{name}/{versions.agg(F.max('version')).first()[0]}")
+
     # High-water marks -----------------------------------------------------------------
 
     def _mark_name(self, table: str) -> str:

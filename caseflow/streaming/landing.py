@@ -13,10 +13,12 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from caseflow.functions import messages as M
 from caseflow.operators.dedupe import latest_per_key
-from caseflow.schemas import CASE_COLUMNS, CASE_TOPIC, SURVEY_COLUMNS, SURVEY_TOPIC
+from caseflow.schemas import CASE_COLUMNS, CASE_TOPIC, CASE_TYPES, SURVEY_COLUMNS, SURVEY_TOPIC, SURVEY_TYPES
+from caseflow.sources.tables import read_if_written
 
 BATCH = "batch_id"
 CASE_KEY = ["case_no", "last_modified_timestamp"]
@@ -31,10 +33,15 @@ def write_batch(df: DataFrame, path: str, batch_id: int) -> None:
        .option("partitionOverwriteMode", "dynamic").partitionBy(BATCH).parquet(path))
 
 
-def read_latest(spark: SparkSession, path: str, key: list[str]) -> DataFrame:
-    """The landing table as its keyed store shows it: the last batch's row per key."""
-    raw = spark.read.parquet(path)
-    return latest_per_key(raw, key, [BATCH]).drop(BATCH)
+def read_latest(spark: SparkSession, path: str, key: list[str], columns: list[str]) -> DataFrame:
+    """The landing table as its keyed store shows it: the last batch's row per key, with
+    ``columns`` and the landing time. A table that got no batch yet has no rows."""
+    schema = T.StructType([T.StructField(c, {**CASE_TYPES, **SURVEY_TYPES}[c]) for c in columns]
+                          + [T.StructField("row_insertion_dttm", T.TimestampType()), T.StructField(BATCH, T.LongType())])
+    raw = read_if_written(spark, "parquet", path)
+    if raw is None:
+        return spark.createDataFrame([], schema).drop(BATCH)
+    return latest_per_key(raw.select(*schema.fieldNames()), key, [BATCH]).drop(BATCH)
 
 
 def _trigger(writer, trigger: str | None, available_now: bool):

@@ -17,6 +17,7 @@ from caseflow.functions.joins import small_side
 from caseflow.functions.packing import count_label, packed
 from caseflow.operators.kpi import with_priority
 from caseflow.schemas import CASE_TOPIC
+from caseflow.sources.tables import read_if_written
 from caseflow.streaming.landing import BATCH, _start, write_batch
 
 
@@ -49,11 +50,18 @@ def start_realtime_kpi(messages: DataFrame, lookup: DataFrame, kpi_table: str, c
 
     def handle(batch: DataFrame, batch_id: int) -> None:
         cases = M.parse_case_messages(batch.where(F.col("topic") == CASE_TOPIC), carry=["_batch_ts"])
-        write_batch(batch_row(cases, cached), kpi_table, batch_id)
+        used = cases.select("category", "sub_category", "status", "_batch_ts").persist()  # read by both counts
+        try:
+            write_batch(batch_row(used, cached), kpi_table, batch_id)
+        finally:
+            used.unpersist()
 
     return _start(messages, handle, checkpoint, trigger, available_now, name)
 
 
 def read_kpi(spark: SparkSession, kpi_table: str) -> DataFrame:
     """The real-time KPI table: one row per processed non-empty batch."""
-    return spark.read.parquet(kpi_table).drop(BATCH)
+    stored = read_if_written(spark, "parquet", kpi_table)
+    if stored is None:
+        return spark.createDataFrame([], "case_status array<string>, priority_severity array<string>, ts timestamp")
+    return stored.drop(BATCH)

@@ -7,9 +7,11 @@ in content and in order. Texts that share a sketch are compared by a banded alig
 their shingles, and the pairs that reach the threshold are joined to classes.
 
 Equal texts are handled once: everything below works on distinct texts. A group of texts
-sharing a sketch is not expanded into all pairs when it is large: its members are compared
-with one pivot. Similar texts share several sketches, each with a pivot of its own, so they
-still meet in one class.
+sharing a sketch is not expanded into all pairs when it is large: its members are first
+compared with one pivot. Members that are then outside the pivot's class are held against
+the whole group by bitmaps of their shingles, which rule out most pairs but never a similar
+one, and what remains is aligned. So every two texts that share a sketch are in one class or
+known to differ.
 """
 
 from __future__ import annotations
@@ -31,6 +33,8 @@ SIMILARITY = 0.8   # aligned shingles over all shingles of both texts
 SKETCHES = 24      # a pair at the threshold shares none with a chance of 1 in 1,500
 SAMPLED = 6        # shingles in a sketch
 PAIRWISE = 12      # groups up to this size are compared in pairs
+BITS = 1024        # of a text's bitmap
+BLOCK = 512        # texts of a group whose bitmaps one step holds against as many others
 
 ORDERS = np.random.default_rng(5).integers(0, 2 ** 63, (SKETCHES, 1), np.uint64) * np.uint64(2) + np.uint64(1)
 
@@ -55,14 +59,19 @@ def _mixed(x: np.ndarray) -> np.ndarray:
     return x ^ x >> np.uint64(31)
 
 
-def sketches(sequence: np.ndarray) -> np.ndarray:
-    """The text's sketches, each as one number."""
+def _labelled(sequence: np.ndarray) -> np.ndarray:
+    """Each shingle mixed with its occurrence number."""
     order = np.argsort(sequence, kind="stable")
     ranked = sequence[order]
     first = np.flatnonzero(np.append(True, ranked[1:] != ranked[:-1]))
     repeat = np.empty(len(order), np.uint64)
     repeat[order] = np.arange(len(order)) - np.repeat(first, np.diff(np.append(first, len(order))))
-    labelled = _mixed(sequence + repeat * np.uint64(0x9E3779B97F4A7C15))
+    return _mixed(sequence + repeat * np.uint64(0x9E3779B97F4A7C15))
+
+
+def sketches(sequence: np.ndarray) -> np.ndarray:
+    """The text's sketches, each as one number."""
+    labelled = _labelled(sequence)
     keys = labelled * ORDERS
     if len(labelled) > SAMPLED:
         chosen = np.sort(np.argpartition(keys, SAMPLED, axis=1)[:, :SAMPLED], axis=1)
@@ -109,6 +118,25 @@ def similarity(a: np.ndarray, b: np.ndarray, least: float = SIMILARITY) -> float
     return found if found >= least else 0.0
 
 
+def bitmap(sequence: np.ndarray) -> np.ndarray:
+    """One bit for each place that an odd number of the text's labelled shingles fall on.
+
+    Each bit in which two texts differ takes a shingle that only one of them has.
+    """
+    places = (_labelled(sequence.astype(np.uint64)) % np.uint64(BITS)).astype(np.int64)
+    return np.packbits(np.bincount(places, minlength=BITS) % 2 == 1).view(np.uint64)
+
+
+def may_be_alike(left: np.ndarray, right: np.ndarray, sizes: np.ndarray, others: np.ndarray, least: float) -> np.ndarray:
+    """Which texts of two blocks, by their bitmaps and numbers of shingles, can reach ``least``."""
+    total = sizes[:, None] + others
+    band = total - 2 * np.ceil(least * total / (1 + least) - 1e-9)
+    apart = np.zeros(total.shape, np.int64)
+    for a, b in zip(left.T, right.T):
+        apart += np.bitwise_count(a[:, None] ^ b)
+    return np.maximum(apart, abs(sizes[:, None] - others)) <= band
+
+
 def _text_id(text: str):
     """Names a distinct text; null counts as empty."""
     return F.md5(F.coalesce(F.col(text), F.lit("")).cast("binary"))
@@ -146,10 +174,52 @@ def _classes(texts: DataFrame, least: float) -> DataFrame:
              .select(F.col("a.id").alias("a"), F.col("b.id").alias("b"))
              .union(members.where((F.col("n") > PAIRWISE) & (F.col("id") != F.col("pivot")))
                     .select(F.col("pivot").alias("a"), F.col("id").alias("b"))).distinct())
-    return components(
-        pairs.join(sequences.select(F.col("id").alias("a"), F.col("sequence").alias("left")), "a")
-        .join(sequences.select(F.col("id").alias("b"), F.col("sequence").alias("right")), "b")
-        .where(compare("left", "right") > 0).select("a", "b"))
+    def alike(pairs: DataFrame) -> DataFrame:
+        return (pairs.join(sequences.select(F.col("id").alias("a"), F.col("sequence").alias("left")), "a")
+                .join(sequences.select(F.col("id").alias("b"), F.col("sequence").alias("right")), "b")
+                .where(compare("left", "right") > 0).select("a", "b"))
+
+    roots = components(alike(pairs))
+    rest = _across_classes(members.where(F.col("n") > PAIRWISE), roots, sequences, least)
+    return roots if rest is None else components(roots.toDF("a", "b").union(alike(rest)))
+
+
+def _across_classes(members: DataFrame, roots: DataFrame, sequences: DataFrame, least: float) -> DataFrame | None:
+    """Pairs ``a, b`` of one group but of different classes that may be alike; None without any such group.
+
+    The texts outside their pivot's class meet all texts of the group, block by block.
+    """
+    named = (members.join(roots, "id", "left").withColumn("root", F.coalesce("root", "id"))
+             .join(roots.toDF("pivot", "home"), "pivot", "left")
+             .select("shared", "id", "n", "root", (F.col("root") != F.coalesce("home", "pivot")).alias("stray")))
+    mixed = named.where("stray").groupBy("shared").agg(F.count("*").alias("strays")).checkpoint()
+    if mixed.isEmpty():
+        return None
+
+    @F.pandas_udf("size int, bits binary")
+    def outline(batches: Iterator[pd.Series]) -> Iterator[pd.DataFrame]:
+        for batch in batches:
+            texts = [np.frombuffer(s, "<u4") for s in batch]
+            yield pd.DataFrame({"size": [len(t) for t in texts], "bits": [bitmap(t).tobytes() for t in texts]})
+
+    def meet(cell: pd.DataFrame) -> pd.DataFrame:
+        own, others = cell[cell["left"]], cell[~cell["left"]]
+        bits = [np.frombuffer(b"".join(side["bits"]), np.uint64).reshape(-1, BITS // 64) for side in (own, others)]
+        near = may_be_alike(*bits, own["size"].to_numpy(), others["size"].to_numpy(), least)
+        a, b = np.nonzero(near & (own["root"].to_numpy()[:, None] != others["root"].to_numpy()))
+        return pd.DataFrame({"a": own["id"].to_numpy()[a], "b": others["id"].to_numpy()[b]})
+
+    blocks = lambda count: F.ceil(F.col(count) / BLOCK).cast("int")
+    block = lambda count: F.pmod(F.xxhash64("id"), blocks(count)).cast("int")
+    every = lambda count: F.explode(F.sequence(F.lit(0), blocks(count) - 1))
+    known = named.join(mixed, "shared")
+    outlines = sequences.join(known.select("id").distinct(), "id", "left_semi").select("id", outline("sequence").alias("o"))
+    known = known.join(outlines.select("id", "o.*"), "id")
+    columns = ["shared", "id", "root", "size", "bits"]
+    cells = (known.where("stray").select(*columns, F.lit(True).alias("left"), block("strays").alias("i"), every("n").alias("j"))
+             .union(known.select(*columns, F.lit(False).alias("left"), every("strays").alias("i"), block("n").alias("j"))))
+    return (cells.groupBy("shared", "i", "j").applyInPandas(meet, "a string, b string")
+            .select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")).distinct())
 
 
 def components(links: DataFrame) -> DataFrame:

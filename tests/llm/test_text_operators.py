@@ -87,6 +87,37 @@ def test_near_duplicates(spark):
     assert near_dedup.near_duplicate_classes(docs.limit(0)).count() == 0
 
 
+def test_texts_unlike_their_pivots_still_meet(spark):
+    rng = random.Random(11)
+    texts = []
+    for _ in range(4):
+        base = prose(rng, 120).split()
+        for _ in range(50):
+            own = list(base)
+            for k in rng.sample(range(120), 2):
+                own[k] = prose(rng, 1) + "x"
+            texts.append(" ".join(own))
+    sequences = [near_dedup.shingles(t).astype("<u4") for t in texts]
+    want = list(range(len(texts)))
+    for k, a in enumerate(sequences):
+        for other in range(k):
+            if want[k] != want[other] and near_dedup.similarity(a, sequences[other]):
+                low, high = sorted((want[k], want[other]))
+                want = [low if w == high else w for w in want]
+    found = near_dedup.near_duplicate_classes(frame(spark, texts)).collect()
+    assert {r["doc_id"]: r["class_id"] for r in found} == dict(enumerate(want))
+
+
+def test_bitmaps_never_rule_out_a_similar_text():
+    rng = np.random.default_rng(12)
+    for size in (4, 30, 300, 3000):
+        a = rng.integers(0, size, size).astype(np.uint32)
+        texts = [np.delete(a, rng.integers(0, size, rng.integers(0, size // 4 + 1))) for _ in range(20)]
+        bits, sizes = np.array([near_dedup.bitmap(t) for t in texts]), np.array([len(t) for t in texts])
+        near = near_dedup.may_be_alike(bits, bits, sizes, sizes, 0.8)
+        assert all(near[i, k] for i, x in enumerate(texts) for k, y in enumerate(texts) if near_dedup.similarity(x, y))
+
+
 def test_alignment_needs_order():
     a = np.arange(200, dtype=np.uint32)
     assert near_dedup.similarity(a, a) == 1

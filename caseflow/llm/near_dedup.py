@@ -30,8 +30,10 @@ from caseflow.session import ensure_checkpoint_dir
 
 SHINGLE = 5        # words
 SIMILARITY = 0.8   # aligned shingles over all shingles of both texts
-SKETCHES = 24      # a pair at the threshold shares none with a chance of 1 in 1,500
+SKETCHES = 24      # a long pair at the threshold shares none with a chance of 1 in 1,500, one just above SHORT of 1 in 400
 SAMPLED = 6        # shingles in a sketch
+SHORT = 20         # texts of so many shingles, and those they can be similar to, have sketches of their own
+FEW = 3            # shingles in a sketch of a short text; texts of no more are similar only to their equals
 PAIRWISE = 12      # groups up to this size are compared in pairs
 BITS = 1024        # of a text's bitmap
 BLOCK = 512        # texts of a group whose bitmaps one step holds against as many others
@@ -69,15 +71,28 @@ def _labelled(sequence: np.ndarray) -> np.ndarray:
     return _mixed(sequence + repeat * np.uint64(0x9E3779B97F4A7C15))
 
 
-def sketches(sequence: np.ndarray) -> np.ndarray:
-    """The text's sketches, each as one number."""
+def sketches(sequence: np.ndarray, least: float = SIMILARITY) -> np.ndarray:
+    """The text's sketches, each as one number.
+
+    In a short text one shingle more or less would change most of the usual sketches, so it
+    has sketches of fewer shingles. Longer texts that can reach ``least`` with a short one
+    have both.
+    """
     labelled = _labelled(sequence)
     keys = labelled * ORDERS
-    if len(labelled) > SAMPLED:
-        chosen = np.sort(np.argpartition(keys, SAMPLED, axis=1)[:, :SAMPLED], axis=1)
+    kinds = [(FEW, SKETCHES)] if len(labelled) * least <= SHORT else []
+    if len(labelled) > SHORT:
+        kinds.append((SAMPLED, 0))
+    return np.concatenate([_sampled(labelled, keys, count, first) for count, first in kinds])
+
+
+def _sampled(labelled: np.ndarray, keys: np.ndarray, count: int, first: int) -> np.ndarray:
+    """Sketches of ``count`` shingles; those with another ``first`` number are never equal."""
+    if len(labelled) > count:
+        chosen = np.sort(np.argpartition(keys, count, axis=1)[:, :count], axis=1)
     else:
         chosen = np.arange(len(labelled))[None].repeat(SKETCHES, axis=0)
-    out = np.arange(SKETCHES, dtype=np.uint64)
+    out = np.arange(first, first + SKETCHES, dtype=np.uint64)
     for at in chosen.T:
         out = _mixed(out * np.uint64(31) + labelled[at])
     return out
@@ -148,7 +163,7 @@ def _classes(texts: DataFrame, least: float) -> DataFrame:
     @F.pandas_udf("array<long>")
     def sketch(batches: Iterator[pd.Series]) -> Iterator[pd.Series]:
         for batch in batches:
-            yield batch.map(lambda t: sketches(shingles(t)).view(np.int64))
+            yield batch.map(lambda t: sketches(shingles(t), least).view(np.int64))
 
     @F.pandas_udf("binary")
     def sequence(batches: Iterator[pd.Series]) -> Iterator[pd.Series]:

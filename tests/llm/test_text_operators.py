@@ -108,6 +108,15 @@ def test_texts_unlike_their_pivots_still_meet(spark):
     assert {r["doc_id"]: r["class_id"] for r in found} == dict(enumerate(want))
 
 
+@pytest.mark.parametrize("words", [8, 9, 10, 14, 23, 24, 28])
+def test_short_texts_with_one_word_more_share_a_sketch(words):
+    rng = random.Random(words)
+    for _ in range(200):
+        text = near_dedup.shingles(prose(rng, words + 1))
+        assert near_dedup.similarity(text, text[1:]) and near_dedup.similarity(text, text[:-1])
+        assert all(np.isin(near_dedup.sketches(text), near_dedup.sketches(part)).any() for part in (text[1:], text[:-1]))
+
+
 def test_bitmaps_never_rule_out_a_similar_text():
     rng = np.random.default_rng(12)
     for size in (4, 30, 300, 3000):

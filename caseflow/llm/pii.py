@@ -51,6 +51,7 @@ SPOKEN = re.compile(rf"(?<=[A-Za-z0-9]) (?P<at>{AT}) (?=[A-Za-z0-9-]+(?: {DOT} |
                     rf"|(?<=[A-Za-z0-9]) {DOT} (?=[A-Za-z0-9])", re.I)
 DOT_WORDS = ("dot", "punkt", "point", "punto")
 # Cheap signs, in lower-case text, that a transducer may have something to do.
+HINT_AT = re.compile(rf" {AT} [a-z0-9-]+\.[a-z0-9-]")
 HINT_BRACKET = re.compile(rf"[\[({{<] ?(?:{AT}|{DOT}|@|\.)")
 HINT_DIGITS = re.compile(rf"[ ,-](?:{'|'.join(DIGITS)})[ ,-]{{1,2}}(?:{'|'.join(DIGITS)})[ ,-]")
 
@@ -121,7 +122,7 @@ def disguised_spans(text: str, plain: dict[str, list[Span]]) -> dict[str, list[S
     identifier of their kind, as spans of the original text."""
     found: dict[str, list[Span]] = {k: [] for k in KINDS}
     odd, low = not text.isascii() and ODD.search(text), text.lower()
-    spoken = HINT_BRACKET.search(low) or any(f" {w} " in low for w in DOT_WORDS)
+    spoken = HINT_BRACKET.search(low) or any(f" {w} " in low for w in DOT_WORDS) or HINT_AT.search(low)
     spelled = HINT_DIGITS.search(low)
     if not (odd or spoken or spelled):
         return found

@@ -164,7 +164,7 @@ def test_plain_identifiers_equal_the_patterns():
 
 @pytest.mark.parametrize("text, spans, masked", [  # made-up identifiers in disguise
     ("ask jo (at) web (dot) org now", "email:4:25", "ask [EMAIL] now"),
-    ("jo at web dot org", "email:0:17", "[EMAIL]"), ("jο@ехample.com", "email:0:14", "[EMAIL]"),
+    ("jo at web dot org", "email:0:17", "[EMAIL]"), ("ask john at example.com", "email:4:23", "ask [EMAIL]"), ("jο@ехample.com", "email:0:14", "[EMAIL]"),
     ("call plus one five five five one two three four five six seven ok", "phone:5:62", "call [PHONE] ok"),
     ("４１１１ 1111 1111 1111", "card:0:19", "[CARD]"), ("we met at noon on the dot", "", "we met at noon on the dot"),
     (None, "", None), ("", "", ""),
@@ -173,6 +173,16 @@ def test_disguised_identifiers(text, spans, masked):
     assert pii.find(text) == ("", spans) and pii.masked(text) == masked
 
 
+def test_shortcut_changes_no_result(monkeypatch):
+    rng = random.Random(13)
+    words = "jo web.org a-b.de at AT arroba chez dot punkt (at) [dot] . , one seven 5 41 plus +49".split()
+    texts = [" ".join(rng.choices(words, k=rng.randint(1, 14))) for _ in range(5000)]  # made-up identifiers
+    short = [pii.find(t) for t in texts]
+    for hint in [name for name in vars(pii) if name.startswith("HINT_")]:
+        monkeypatch.setattr(pii, hint, re.compile(""))
+    assert [pii.find(t) for t in texts] == short
+
+
 def test_benchmark_leaks(spark):
     rng = random.Random(10)
     items = [prose(rng, 30) for _ in range(20)]

@@ -42,10 +42,11 @@ SPELLED = (
     "cero uno dos tres cuatro cinco seis siete ocho nueve",
 )
 DIGITS = {word: str(k) for line in SPELLED for k, word in enumerate(line.split())} | {"oh": "0", "plus": "+"}
-NUMBER_WORD = re.compile(rf"\b(?:{'|'.join(sorted(DIGITS, key=len, reverse=True))})\b", re.I)
-NUMBER_RUN = re.compile(rf"\b(?:{'|'.join(sorted(DIGITS, key=len, reverse=True))})\b"
-                        rf"(?:[ ,-]{{1,2}}(?:{'|'.join(sorted(DIGITS, key=len, reverse=True))})\b){{6,}}", re.I)
 AT, DOT = r"(?:at|arroba|chez)", r"(?:dot|punkt|point|punto)"
+NUMBER = rf"\b(?:{'|'.join(sorted(DIGITS, key=len, reverse=True))})\b"
+NUMBER_PART = re.compile(rf"{NUMBER}|[0-9]+", re.I)
+BETWEEN = rf"(?:[ ,-]{{1,2}}| {DOT} | ?[\[({{<] ?(?:{DOT}|\.) ?[\])}}>] ?|\.)"
+NUMBER_RUN = re.compile(rf"(?:{NUMBER}|[0-9]++)(?:{BETWEEN}(?:{NUMBER}|[0-9]++))+", re.I)
 BRACKETED = re.compile(rf" ?[\[({{<] ?(?:(?P<at>{AT}|@)|{DOT}|\.) ?[\])}}>] ?", re.I)
 SPOKEN = re.compile(rf"(?<=[A-Za-z0-9]) (?P<at>{AT}) (?=[A-Za-z0-9-]+(?: {DOT} |\.)[A-Za-z0-9-])"
                     rf"|(?<=[A-Za-z0-9]) {DOT} (?=[A-Za-z0-9])", re.I)
@@ -53,7 +54,7 @@ DOT_WORDS = ("dot", "punkt", "point", "punto")
 # Cheap signs, in lower-case text, that a transducer may have something to do.
 HINT_AT = re.compile(rf" {AT} [a-z0-9-]+\.[a-z0-9-]")
 HINT_BRACKET = re.compile(rf"[\[({{<] ?(?:{AT}|{DOT}|@|\.)")
-HINT_DIGITS = re.compile(rf"[ ,-](?:{'|'.join(DIGITS)})[ ,-]{{1,2}}(?:{'|'.join(DIGITS)})[ ,-]")
+HINT_DIGITS = re.compile(rf"{NUMBER}{BETWEEN}(?:{NUMBER}|[0-9])|[0-9]{BETWEEN}{NUMBER}")
 
 Span = tuple[int, int]
 
@@ -126,32 +127,50 @@ def disguised_spans(text: str, plain: dict[str, list[Span]]) -> dict[str, list[S
     spelled = HINT_DIGITS.search(low)
     if not (odd or spoken or spelled):
         return found
-    seen = Mapped(text)
-    if odd:
-        seen.rewrite(ODD, lambda m: CHARACTERS[m[0]])
-    if spelled or odd:
-        _write_digits(seen)
-    if spoken or odd:
-        sign = lambda m: "@" if m["at"] else "."
-        seen.rewrite(BRACKETED, sign)
-        seen.rewrite(SPOKEN, sign)
-    if seen.text == text:
-        return found
-    for kind, spans in plain_spans(seen.text).items():
-        for a, b in map(seen.source, spans):
-            if all(b <= c or d <= a for c, d in plain[kind]):
-                found[kind].append((a, b))
+    # A number word beside an identifier may not belong to it, so the text is also read without them.
+    for figures in (True, False) if spelled or odd else (False,):
+        seen = Mapped(text)
+        if odd:
+            seen.rewrite(ODD, lambda m: CHARACTERS[m[0]])
+        if figures:
+            _write_digits(seen)
+        if spoken or odd:
+            sign = lambda m: "@" if m["at"] else "."
+            seen.rewrite(BRACKETED, sign)
+            seen.rewrite(SPOKEN, sign)
+        if seen.text == text:
+            continue
+        for kind, spans in plain_spans(seen.text).items():
+            for a, b in map(seen.source, spans):
+                if all(b <= c or d <= a for c, d in plain[kind] + found[kind]):
+                    found[kind].append((a, b))
     return found
 
 
 def _write_digits(seen: Mapped) -> None:
-    """Runs of at least seven spelled digits become digits, without what stood between them."""
-    runs = [m.span() for m in NUMBER_RUN.finditer(seen.text)]
-    for a, b in reversed(runs):
-        words = [(m.start() + a, m.end() + a, DIGITS[m[0].lower()]) for m in NUMBER_WORD.finditer(seen.text[a:b])]
-        start, end = [seen.start[s] for s, _, _ in words], [seen.end[e - 1] for _, e, _ in words]
-        seen.text = seen.text[:a] + "".join(d for *_, d in words) + seen.text[b:]
-        seen.start[a:b], seen.end[a:b] = start, end
+    """Spelled digits beside another digit become figures, without what stood between them."""
+    text, parts, start, end, at = seen.text, [], [], [], 0
+
+    def keep(a: int, b: int) -> None:
+        parts.append(text[a:b])
+        start.extend(seen.start[a:b])
+        end.extend(seen.end[a:b])
+
+    for run in NUMBER_RUN.finditer(text):
+        before = None
+        for m in NUMBER_PART.finditer(text, *run.span()):
+            (a, b), digit = m.span(), DIGITS.get(m[0].lower())
+            if not (before and (digit or before == "+") and not text[at:a].strip(" ,-")):
+                keep(at, a)
+            if digit:
+                parts.append(digit)
+                start.append(seen.start[a])
+                end.append(seen.end[b - 1])
+            else:
+                keep(a, b)
+            before, at = digit, b
+    keep(at, len(text))
+    seen.text, seen.start, seen.end = "".join(parts), start, end
 
 
 def _listed(spans: dict[str, list[Span]]) -> str:

@@ -166,6 +166,9 @@ def test_plain_identifiers_equal_the_patterns():
     ("ask jo (at) web (dot) org now", "email:4:25", "ask [EMAIL] now"),
     ("jo at web dot org", "email:0:17", "[EMAIL]"), ("ask john at example.com", "email:4:23", "ask [EMAIL]"), ("jο@ехample.com", "email:0:14", "[EMAIL]"),
     ("call plus one five five five one two three four five six seven ok", "phone:5:62", "call [PHONE] ok"),
+    ("host one nine two dot one six eight dot one dot one up", "ip:5:51", "host [IP] up"),
+    ("call +49 170 five five five one two three now", "phone:5:41", "call [PHONE] now"),
+    ("card 4111 1111 1111 one one one one, thanks", "card:5:35", "card [CARD], thanks"),
     ("４１１１ 1111 1111 1111", "card:0:19", "[CARD]"), ("we met at noon on the dot", "", "we met at noon on the dot"),
     (None, "", None), ("", "", ""),
 ])

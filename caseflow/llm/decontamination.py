@@ -1,6 +1,7 @@
 """Benchmark passages in a corpus, found even when a few characters were changed.
 
-Every word of a document may start a copy of a benchmark item. Where a window as long as
+Every word of a document may start a copy of a benchmark item, and every character in
+scripts that put no blanks between words. Where a window as long as
 the item has enough of the benchmark's character n-grams, it is embedded by random walks
 that repeat or skip characters (CGK), which turn a few edits into a few differing places.
 Places sampled from several such walks are then compared with those of the items, and each
@@ -9,6 +10,7 @@ pair that agrees in one sample is verified by its exact edit distance.
 
 from __future__ import annotations
 
+import unicodedata
 from dataclasses import dataclass, field
 
 import numpy as np
@@ -27,12 +29,48 @@ ITEM_BYTES = 1 << 25  # items handed to every task at once; more are searched fo
 SLAB = 1 << 20        # bytes searched at a time
 
 # ASCII letters in lower case, digits and all bytes of other characters; the rest is blank.
+# Of the other characters, folded() blanks those in BLANK.
 FOLD = np.array([c + 32 if 65 <= c <= 90 else c if c >= 128 or chr(c).isalnum() else 32 for c in range(256)], np.uint8)
 
 
+# Punctuation, spaces, symbols and format characters; what lies above are letters.
+BLANK = np.array([c >= 128 and unicodedata.category(chr(c))[0] in "PZSC" and unicodedata.category(chr(c)) not in ("Cn", "Co", "Cs")
+                  for c in range(0x20000)])
+# Thai, Lao, Tibetan, Burmese, Khmer, kana and Chinese characters.
+UNSPACED = ((0x0E00, 0x109F), (0x1780, 0x17FF), (0x3040, 0x30FF), (0x3400, 0x9FFF), (0xF900, 0xFAFF), (0x20000, 0x3FFFF))
+
+
+def _characters(data: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Where the characters beyond ASCII start in UTF-8, their numbers of bytes and code points."""
+    at = np.flatnonzero(data >= 0xC0)
+    first, *rest = (data[np.minimum(at + k, len(data) - 1)].astype(np.int64) for k in range(4))
+    a, b, c = (r & 63 for r in rest)
+    length = 2 + (first >= 0xE0) + (first >= 0xF0)
+    return at, length, np.choose(length - 2, [(first & 31) << 6 | a, (first & 15) << 12 | a << 6 | b,
+                                              (first & 7) << 18 | a << 12 | b << 6 | c])
+
+
+def _starts(low: np.ndarray) -> np.ndarray:
+    """Places of a folded text where a copy may start: words, and characters in or after an unspaced script."""
+    start = (low != 32) & (np.append(32, low[:-1]) == 32)
+    at, length, code = _characters(low)
+    own = np.zeros(len(code), bool)
+    for first, last in UNSPACED:
+        own |= (code >= first) & (code <= last)
+    start[at[own]] = True
+    after = (at + length)[own]
+    start[after[after < len(low)]] = True
+    return np.flatnonzero(start & (low != 32))
+
+
 def folded(data: bytes) -> tuple[np.ndarray, np.ndarray]:
     """The text in lower case with single blanks between words, and each byte's source offset."""
     low = FOLD[np.frombuffer(data, np.uint8)]
+    if len(low):
+        at, length, code = _characters(low)
+        blank = BLANK[np.minimum(code, len(BLANK) - 1)]
+        for k in range(4):
+            low[at[blank & (length > k)] + k] = 32
     blank = low == 32
     kept = np.flatnonzero(~(blank & np.append(True, blank[:-1])))
     return low[kept], kept
@@ -111,7 +149,7 @@ class Index:
             return []
         grams = self.seen[_grams(low)]
         count = np.append(0, np.cumsum(grams > 0))
-        starts = np.flatnonzero((low != 32) & (np.append(32, low[:-1]) == 32))
+        starts = _starts(low)
         found, tried = [], set()
         text = low.tobytes()
         for group, ((size, least), table) in enumerate(zip(self.sizes, self.groups)):

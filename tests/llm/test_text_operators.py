@@ -201,6 +201,16 @@ def test_benchmark_leaks(spark):
     assert decontamination.without_leaks(docs, table.limit(0)).count() == len(texts)
 
 
+def test_copies_without_an_ascii_blank_before_them():
+    rng = random.Random(14)
+    words, signs = prose(rng, 9)[:45].strip(), "".join(chr(rng.randrange(0x4E00, 0x9000)) for _ in range(30))
+    index = decontamination.Index([(1, words.encode()), (2, signs.encode())])
+    texts = [f"{prose(rng, 9)} {before}{words}{after} {prose(rng, 9)}" for before, after in ("“”", "——", "\u00a0\u00a0", "«»", "\u3000。")]
+    texts.append("".join(chr(rng.randrange(0x4E00, 0x9000)) for _ in range(25)) + signs + "的" + words)
+    found = [{(x["item_id"], t[x["start"]:x["end"]], x["edits"]) for x in row} for t, row in zip(texts, decontamination.leaks(texts, index))]
+    assert found == [{(1, words, 0)}] * 5 + [{(1, words, 0), (2, signs, 0)}]
+
+
 def test_archives_of_both_versions(spark, tmp_path):
     source, page = tmp_path / "arc", "p" * 150
     source.mkdir()

@@ -15,6 +15,7 @@ import functools
 import json
 import os
 import unicodedata
+from array import array
 from collections.abc import Iterator
 
 import numpy as np
@@ -27,10 +28,10 @@ from caseflow.llm.common import documents
 VOCABULARY = "word_bpe_49k.json"
 LIMIT = 2048  # tokens that a model reads at once
 SLAB = 500_000  # code points whose counts are handed to Spark together
-KNOWN_WORDS = 300_000  # words whose counts a worker remembers
+KNOWN_WORDS = 600_000  # words whose counts a worker remembers
 END = "</w>"
-# The vocabulary's split pattern; white space is kept as pieces without tokens, so that pieces cover the text.
-PIECES = r"'s|'t|'re|'ve|'m|'ll|'d|\p{L}+|\p{N}|[^\s\p{L}\p{N}]+|\s+"
+# The vocabulary's split pattern. White space has no tokens; it is kept, one sign of it with the word it precedes, so that pieces cover the text.
+PIECES = r"\s?(?:'s|'t|'re|'ve|'m|'ll|'d|\p{L}+|\p{N}|[^\s\p{L}\p{N}]+)|\s+"
 CONTRACTIONS = frozenset(["'s", "'t", "'re", "'ve", "'m", "'ll", "'d"])
 
 
@@ -55,7 +56,7 @@ class PrefixCounter:
         self.inner = frozenset(t for t in vocabulary if not t.endswith(END))
         self.final = {t.removesuffix(END): t for t in vocabulary if t.endswith(END)}
         self.letters = byte_letters()
-        self.pieces, self.blank = regex.compile(PIECES).findall, regex.compile(r"\s").match
+        self.pieces, self.blank = regex.compile(PIECES).findall, regex.compile(r"\s*").match
         special = [regex.escape(t["content"]) for t in spec["added_tokens"]]
         self.special = regex.compile(f"({'|'.join(special)})").split if special else lambda text: [text]
         self.compatible = functools.lru_cache(maxsize=500_000)(self._compatible)
@@ -91,8 +92,13 @@ class PrefixCounter:
         inner, final, compatible = self.inner, self.final, self.compatible
         before, last, count, whole = "", [""], [0], [0]  # last token and count without a word end; count with one
         for word in words:
-            symbols = "".join([self.letters[b] for b in word.encode()])
-            same = len(os.path.commonprefix((before, symbols)))
+            plain = word.isascii() and word.isprintable()  # such letters stand for themselves
+            symbols = word if plain else "".join([self.letters[b] for b in word.encode()])
+            same = 0
+            for a, b in zip(before, symbols):
+                if a != b:
+                    break
+                same += 1
             del last[same + 1:], count[same + 1:], whole[same + 1:]
             for end in range(same + 1, len(symbols) + 1):
                 open_end = closed_end = None
@@ -120,20 +126,22 @@ class PrefixCounter:
 
     def _learn(self, pieces: set[str]) -> None:
         """Remember the counts at every prefix of new pieces, relative to their start."""
-        words = sorted(p for p in pieces if not self.blank(p))
+        blank = {p: self.blank(p).end() for p in pieces}
+        words = sorted({p[blank[p]:] for p in pieces} - {""})
+        found = {"": b""}
         for word, counts in zip(words, self._words(words)):
             if word in CONTRACTIONS:  # an unfinished one is an apostrophe and a word
                 rest = next(self._words([word[1:]]))
                 counts = [1, *(1 + n for n in rest[:-1]), counts[-1]]
-            self.known[word] = np.array(counts, "<i4").tobytes()
-        self.known.update((p, bytes(4 * len(p))) for p in pieces if self.blank(p))
+            found[word] = array("i", counts).tobytes()
+        self.known.update((p, bytes(4 * n) + found[p[n:]]) for p, n in blank.items())
 
     def _joined(self, pieces: list[str], text: str) -> np.ndarray:
         """Counts at every prefix of a text from those of its pieces."""
         if not pieces:
             return np.zeros(0, np.int32)
         sizes = np.fromiter(map(len, pieces), np.int64, len(pieces))
-        relative = np.frombuffer(b"".join(map(self.known.__getitem__, pieces)), "<i4")
+        relative = np.frombuffer(b"".join(map(self.known.__getitem__, pieces)), np.int32)
         totals = relative[np.cumsum(sizes) - 1]
         found = relative + np.repeat((np.cumsum(totals) - totals).astype(np.int32), sizes)
         if len(found) > len(text):  # in lower case the dotted capital I is two letters

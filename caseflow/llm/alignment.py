@@ -20,6 +20,7 @@ import hashlib
 import json
 import os
 import re
+from array import array
 from collections.abc import Callable, Iterator
 
 import numpy as np
@@ -43,28 +44,26 @@ ANSWER, COUNTS = 0, 1  # kinds of rows in a shard's result
 
 
 class Vocabulary:
-    """An encoder and the bytes of each of its ids."""
+    """An encoder and the bytes of each of its ids. ``encode`` gives the ids of a blank and each
+    text, none for a text that they don't spell out."""
 
-    def __init__(self, encode: Callable[[list[str]], list[list[int]]], tokens: list[bytes]):
+    def __init__(self, encode: Callable[[list[str]], list[np.ndarray]], tokens: list[bytes]):
         self.encode, self.tokens = encode, tokens
         self.sizes = np.array([len(t) for t in tokens], np.int64)
 
-    def spelled(self, ids: list[int]) -> bytes:
-        return b"".join(map(self.tokens.__getitem__, ids))
-
 
 @functools.lru_cache(maxsize=2)
 def byte_level(definition: bytes) -> Vocabulary:
-    """Byte-level BPE from a JSON definition; encodes a blank and the text. Strings of special tokens are plain text."""
+    """Byte-level BPE from a JSON definition. Strings of special tokens are plain text. Its tokens spell every text."""
     import tiktoken
 
     value = {letter: k for k, letter in enumerate(byte_letters())}
     ranks = {bytes([value[c] for c in token]): k for token, k in json.loads(definition)["model"]["vocab"].items()}
-    encode = tiktoken.Encoding("pairs", pat_str=PATTERN, mergeable_ranks=ranks, special_tokens={}).encode_ordinary
+    encode = tiktoken.Encoding("pairs", pat_str=PATTERN, mergeable_ranks=ranks, special_tokens={}).encode_to_numpy
     tokens = [b""] * (max(ranks.values()) + 1)
     for token, k in ranks.items():
         tokens[k] = token
-    return Vocabulary(lambda texts: [encode(" " + t) for t in texts], tokens)
+    return Vocabulary(lambda texts: [encode(" " + t, disallowed_special=()) for t in texts], tokens)
 
 
 @functools.lru_cache(maxsize=2)
@@ -75,7 +74,12 @@ def pieces(model: bytes) -> Vocabulary:
     processor = sentencepiece.SentencePieceProcessor(model_proto=model)
     names = [processor.id_to_piece(k) for k in range(processor.get_piece_size())]
     tokens = [bytes([int(n[3:5], 16)]) if re.fullmatch("<0x[0-9A-F]{2}>", n) else n.replace("▁", " ").encode() for n in names]
-    return Vocabulary(lambda texts: processor.encode(texts, num_threads=1), tokens)
+
+    def encode(texts: list[str]) -> list[np.ndarray]:
+        found = zip(texts, processor.encode(texts, num_threads=1))
+        return [np.array(array("i", ids if b"".join(map(tokens.__getitem__, ids)) == b" " + text.encode() else [])) for text, ids in found]
+
+    return Vocabulary(encode, tokens)
 
 
 def mixed(keys: np.ndarray, seed: int) -> np.ndarray:
@@ -120,22 +124,26 @@ class PerfectHash:
         return places
 
 
-def _pack(numbers: np.ndarray) -> bytes:
+def _pack(numbers: np.ndarray, kind: str = "<u8") -> bytes:
     """Whole numbers from 0, compressed with bytes of equal weight together."""
     import zstandard
 
-    return zstandard.compress(numbers.astype("<u8").view(np.uint8).reshape(-1, 8).T.tobytes(), 3)
+    return zstandard.compress(numbers.astype(kind).view(np.uint8).reshape(-1, int(kind[-1])).T.tobytes(), 1)
 
 
-def _unpack(data: bytes) -> np.ndarray:
+def _unpack(data: bytes, kind: str = "<u8") -> np.ndarray:
     import zstandard
 
-    return np.frombuffer(zstandard.decompress(data), np.uint8).reshape(8, -1).T.copy().view("<u8")[:, 0]
+    return np.frombuffer(zstandard.decompress(data), np.uint8).reshape(int(kind[-1]), -1).T.copy().view(kind)[:, 0]
 
 
-def _distinct(keys: np.ndarray, weights: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    keys, place = np.unique(keys, return_inverse=True)
-    return keys, np.bincount(place, weights, len(keys)).astype(np.int64)
+def _pairs(group_a: np.ndarray, group_b: np.ndarray, n_groups: int) -> tuple[np.ndarray, np.ndarray]:
+    """Positions of all pairs within each group; both inputs are sorted."""
+    in_group = np.bincount(group_b, minlength=n_groups)
+    partners = in_group[group_a]
+    left = np.repeat(np.arange(len(group_a)), partners)
+    first = np.cumsum(partners) - partners
+    return left, np.arange(len(left)) + np.repeat((np.cumsum(in_group) - in_group)[group_a] - first, partners)
 
 
 class Alignment:
@@ -143,40 +151,47 @@ class Alignment:
 
     def __init__(self, a: np.ndarray, b: np.ndarray, first: Vocabulary, second: Vocabulary):
         ends_a, ends_b = np.cumsum(first.sizes[a]), np.cumsum(second.sizes[b])
-        cuts = np.intersect1d(ends_a, ends_b, assume_unique=True)
-        self.a, self.b, self.n_groups = a, b, len(cuts)
-        self.group_a, self.group_b = np.searchsorted(cuts, ends_a), np.searchsorted(cuts, ends_b)
+        self.a, self.b = a.astype(np.uint64), b.astype(np.uint64)
+        size = int(ends_a[-1]) + 1 if len(a) else 1
+        in_a, in_b = np.zeros(size, bool), np.zeros(size, bool)
+        in_a[ends_a], in_b[ends_b] = True, True
+        cut_a, cut_b = in_b[ends_a], in_a[ends_b]  # tokens that end where one of the other vocabulary ends
+        self.n_groups = int(cut_a.sum())
+        self.group_a, self.group_b = np.cumsum(cut_a) - cut_a, np.cumsum(cut_b) - cut_b
 
     def links(self) -> tuple[np.ndarray, np.ndarray]:
-        """Each linked pair of ids once, as ``a << 32 | b``, with how often its tokens are linked.
-
-        Equal tokens of a group count together before pairs are formed, so a long run
-        of repeated text without a common cut stays small.
-        """
-        a, times_a = _distinct(self.group_a.astype(np.uint64) << np.uint64(32) | self.a.astype(np.uint64), np.ones(len(self.a)))
-        b, times_b = _distinct(self.group_b.astype(np.uint64) << np.uint64(32) | self.b.astype(np.uint64), np.ones(len(self.b)))
-        group_a = (a >> np.uint64(32)).astype(np.int64)
-        in_group = np.bincount((b >> np.uint64(32)).astype(np.int64), minlength=self.n_groups)
-        start, partners = (np.cumsum(in_group) - in_group)[group_a], in_group[group_a]
+        """Each linked pair of ids once, as ``a << 32 | b``, with how often its tokens are linked."""
+        in_a, in_b = (np.bincount(g, minlength=self.n_groups) for g in (self.group_a, self.group_b))
+        if int((in_a * in_b).sum()) > EXPANDED:
+            return self._many_links()
+        left, right = _pairs(self.group_a, self.group_b, self.n_groups)
+        return np.unique(self.a[left] << np.uint64(32) | self.b[right], return_counts=True)
+
+    def _many_links(self) -> tuple[np.ndarray, np.ndarray]:
+        """As ``links``, for long runs without a common cut: equal tokens of a group count
+        together before pairs are formed, and pairs are formed a part at a time."""
+        low, high = np.uint64(2**32 - 1), np.uint64(32)
+        a, times_a = np.unique(self.group_a.astype(np.uint64) << high | self.a, return_counts=True)
+        b, times_b = np.unique(self.group_b.astype(np.uint64) << high | self.b, return_counts=True)
+        group_a, group_b = ((x >> high).astype(np.int64) for x in (a, b))
+        slab = np.cumsum(np.bincount(group_b, minlength=self.n_groups)[group_a]) // EXPANDED
         keys, times = np.zeros(0, np.uint64), np.zeros(0, np.int64)
-        low = np.uint64(2**32 - 1)
-        slab = (np.cumsum(partners) - 1) // EXPANDED
         for own in np.split(np.arange(len(a)), np.flatnonzero(np.diff(slab)) + 1):
-            n = partners[own]
-            left = np.repeat(own, n)
-            right = np.arange(n.sum()) + np.repeat(start[own] - np.cumsum(n) + n, n)
-            keys, times = _distinct(np.concatenate([keys, (a[left] & low) << np.uint64(32) | b[right] & low]),
-                                    np.concatenate([times, times_a[left] * times_b[right]]))
+            left, right = _pairs(group_a[own], group_b, self.n_groups)
+            keys, place = np.unique(np.concatenate([keys, (a[own][left] & low) << high | b[right] & low]), return_inverse=True)
+            times = np.bincount(place, np.concatenate([times, times_a[own][left] * times_b[right]]), len(keys)).astype(np.int64)
         return keys, times
 
     def written(self) -> str:
         """The groups in order, as ``a1,a2|b1;a3|b2,b3``."""
-        ids = np.concatenate([self.a, self.b])
-        order = np.lexsort([np.repeat([0, 1], [len(self.a), len(self.b)]), np.concatenate([self.group_a, self.group_b])])
-        mark = np.zeros(len(ids), np.int64)
-        mark[np.flatnonzero(np.diff(self.group_a, append=self.n_groups))] = 1
-        mark[len(self.a) + np.flatnonzero(np.diff(self.group_b, append=self.n_groups))] = 2
-        return "".join(map(_names().__getitem__, (mark * IDS + ids)[order].tolist()))[:-1]
+        ends_a, ends_b = (np.cumsum(np.bincount(g, minlength=self.n_groups)) for g in (self.group_a, self.group_b))
+        names = np.empty(len(self.a) + len(self.b), np.int64)
+        own_a, own_b = self.a.astype(np.int64), self.b.astype(np.int64)
+        own_a[ends_a - 1] += IDS  # followed by a bar
+        own_b[ends_b - 1] += 2 * IDS  # followed by a semicolon
+        names[np.arange(len(own_a)) + np.append(0, ends_b)[self.group_a]] = own_a
+        names[np.arange(len(own_b)) + ends_a[self.group_b]] = own_b
+        return "".join(map(_names().__getitem__, names.tolist()))[:-1]
 
 
 @functools.lru_cache(maxsize=1)
@@ -204,13 +219,11 @@ def _first_pass(parts: int, first: Callable[[], Vocabulary], second: Callable[[]
                 texts = rows["t"].tolist()
                 packed = []
                 for text, own_a, own_b in zip(texts, a.encode(texts), b.encode(texts)):
-                    data = b" " + text.encode()
-                    if not text or a.spelled(own_a) != data or b.spelled(own_b) != data:
-                        own_a = own_b = []
-                    own_a, own_b = np.array(own_a, np.int64), np.array(own_b, np.int64)
-                    if len(own_a):
+                    if not text or not len(own_b):
+                        own_a = own_b = np.zeros(0, np.int64)
+                    else:
                         found.append(Alignment(own_a, own_b, a, b).links()[0])
-                    packed.append((_pack(own_a), _pack(own_b)))
+                    packed.append((_pack(own_a, "<u2"), _pack(own_b, "<u2")))
                 yield pd.DataFrame({"kind": DOCUMENT, "block": block(), "shard": -1, "k": rows["k"].tolist(),
                                     "a": [p[0] for p in packed], "b": [p[1] for p in packed]})
                 size += sum(map(len, texts))
@@ -256,7 +269,7 @@ def _second_pass(parts: int, best, digest: bool, first: Callable[[], Vocabulary]
     """Align a block's documents again and look their pairs up in the answers to the block."""
     def look_up(docs: pd.DataFrame, answers: pd.DataFrame) -> pd.DataFrame:
         a, b, highest = first(), second(), best.value
-        aligned = [Alignment(_unpack(x).astype(np.int64), _unpack(y).astype(np.int64), a, b) for x, y in zip(docs["a"], docs["b"])]
+        aligned = [Alignment(_unpack(x, "<u2"), _unpack(y, "<u2"), a, b) for x, y in zip(docs["a"], docs["b"])]
         links = [own.links() for own in aligned]
         pairs = np.unique(np.concatenate([own[0] for own in links]))
         counts = np.empty(len(pairs), np.int64)  # the answers come by shard, each in the order of its pairs

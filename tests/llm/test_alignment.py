@@ -78,3 +78,14 @@ def test_perfect_hash_has_no_gaps_and_knows_its_keys():
     with pytest.raises(KeyError):
         place(np.array([2**51], np.uint64))
     assert len(alignment.PerfectHash(keys[:0])(keys[:0])) == 0
+
+
+def test_long_runs_without_a_common_cut(models, monkeypatch):
+    first, second = alignment.byte_level(models[0]), alignment.pieces(models[1])
+    texts = ["abcabd" * 60, "x" * 333, "a b c", "ab " * 50]
+    monkeypatch.setattr(alignment, "EXPANDED", 5)
+    for a, b in zip(first.encode(texts), second.encode(texts)):
+        own = alignment.Alignment(a, b, first, second)
+        links = Counter((int(x) << 32) | int(y) for x, g in zip(own.a, own.group_a) for y, h in zip(own.b, own.group_b) if g == h)
+        keys, times = own._many_links()
+        assert dict(zip(keys.tolist(), times.tolist())) == links

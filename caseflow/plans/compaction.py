@@ -7,9 +7,10 @@ from pyspark.sql import functions as F
 
 from caseflow.operators.dedupe import latest_per_key
 from caseflow.plans.common import Tables, new_warehouse
-from caseflow.plans.landing import CASE_KEY, LANDING_DATE, SURVEY_KEY
+from caseflow.plans.landing import CASE_KEY, LANDING_KEYS, SURVEY_KEY, landing_table
 from caseflow.sources.tables import Warehouse
 
+LANDING_DATE = "landing_date"
 # Landing history by kind of record: its table and the key within a feed.
 HISTORIES = {"case": ("case_versions", CASE_KEY), "survey": ("survey_responses", SURVEY_KEY)}
 
@@ -26,6 +27,12 @@ def compact(wh: Warehouse, history: DataFrame, name: str, key: list[str]) -> Dat
     return history.limit(0) if stored is None else stored.select(*history.columns)
 
 
+def compact_landed(wh: Warehouse) -> None:
+    """Compact the landing tables that files and streams write to and fact loads read from."""
+    for table in LANDING_KEYS:
+        landing_table(wh, table).compact()
+
+
 def compact_landing_tables(spark: SparkSession, tables_dir: str, warehouse: str | None = None) -> DataFrame:
     """Compact the case and survey landing history; rows before and after per landing date.
 

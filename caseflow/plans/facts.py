@@ -106,15 +106,27 @@ def advance_marks(wh: Warehouse, fact: str, marks: dict[str, dt.datetime]) -> No
 
 def run_case_load(wh: Warehouse, landed: DataFrame, dims: dict[str, DataFrame], as_of: dt.datetime,
                   stop_before_marks: bool = False, lookback: dt.timedelta | None = None) -> FactLoad:
-    """One run of the case fact load.
+    """One run of the case fact load over a landing history with landing times.
 
-    Versions are distinct ``(case_no, status, last_modified_timestamp)`` of the
-    delta with content from their earliest-landed row; versions with a broken
-    reference are rejected; versions already stored are skipped.
+    The rows landed after each feed's mark are stored by ``store_cases``.
     """
     marks = read_marks(wh, FACT_CASE)
     delta = feed_delta(landed.select(*LANDED_CASE_COLUMNS), marks, as_of, lookback)
     new_marks = next_marks(delta)  # taken before the write, from the rows read
+    load = store_cases(wh, delta, dims, as_of)
+    if not stop_before_marks:
+        advance_marks(wh, FACT_CASE, new_marks)
+    load.marks = new_marks
+    return load
+
+
+def store_cases(wh: Warehouse, delta: DataFrame, dims: dict[str, DataFrame], as_of: dt.datetime) -> FactLoad:
+    """Store the case versions of newly landed rows.
+
+    Versions are distinct ``(case_no, status, last_modified_timestamp)`` of the
+    delta with content from their earliest-landed row; versions with a broken
+    reference are rejected; versions already stored are skipped.
+    """
     flagged = case_ops.with_reference_flags(case_ops.versions(delta), dims["employees"],
                                             dims["call_centers"], dims["categories"], dims["products"])
     accepted = flagged.where(~case_ops.any_bad_reference())
@@ -124,12 +136,10 @@ def run_case_load(wh: Warehouse, landed: DataFrame, dims: dict[str, DataFrame],
                                  null_safe_on(accepted, stored, CASE_VERSION_KEY), "left_anti")
     rows = accepted.select(*CASE_COLUMNS, ts_lit(as_of).alias("row_insertion_dttm"), F.col("t").alias("landed_at"))
     append_facts(wh, rows, FACT_CASE)
-    if not stop_before_marks:
-        advance_marks(wh, FACT_CASE, new_marks)
     dup_keys = (delta.groupBy(*CASE_VERSION_KEY).count().where(F.col("count") > 1).drop("count"))
     duplicates = delta.join(dup_keys, null_safe_on(delta, dup_keys, CASE_VERSION_KEY), "left_semi")
     orphans = flagged.where(case_ops.any_bad_reference())
-    return FactLoad(read_facts(wh, FACT_CASE), duplicates, orphans, new_marks)
+    return FactLoad(read_facts(wh, FACT_CASE), duplicates, orphans)
 
 
 def load_fact_case(spark: SparkSession, tables_dir: str, as_of=None, warehouse: str | None = None) -> DataFrame:
@@ -226,10 +236,19 @@ def middle_midnight(landed: DataFrame) -> dt.datetime:
 def run_survey_load(wh: Warehouse, landed: DataFrame, as_of: dt.datetime,
                     stop_before_marks: bool = False, lookback: dt.timedelta | None = None,
                     compare: str = "text") -> FactLoad:
-    """One run of the survey fact load: select per case, skip cases already stored."""
+    """One run of the survey fact load over a landing history with landing times."""
     marks = read_marks(wh, FACT_SURVEY)
     delta = feed_delta(landed, marks, as_of, lookback)
     new_marks = next_marks(delta)
+    load = store_surveys(wh, delta, as_of, compare)
+    if not stop_before_marks:
+        advance_marks(wh, FACT_SURVEY, new_marks)
+    load.marks = new_marks
+    return load
+
+
+def store_surveys(wh: Warehouse, delta: DataFrame, as_of: dt.datetime, compare: str = "text") -> FactLoad:
+    """Select one survey per case from newly landed rows; skip cases already stored."""
     candidates = survey_ops.select_surveys(delta, compare=compare)
     stored = read_facts(wh, FACT_SURVEY).select("case_no")
     if wh.read(FACT_SURVEY) is not None:
@@ -238,9 +257,7 @@ def run_survey_load(wh: Warehouse, landed: DataFrame, as_of: dt.datetime,
     rows = chosen.select(*SURVEY_COLUMNS, ts_lit(as_of).alias("row_insertion_dttm"),
                          F.col("row_insertion_dttm").alias("landed_at"))
     append_facts(wh, rows, FACT_SURVEY)
-    if not stop_before_marks:
-        advance_marks(wh, FACT_SURVEY, new_marks)
-    return FactLoad(read_facts(wh, FACT_SURVEY), marks=new_marks)
+    return FactLoad(read_facts(wh, FACT_SURVEY))
 
 
 def load_fact_survey(spark: SparkSession, tables_dir: str, as_of=None, warehouse: str | None = None,

@@ -22,6 +22,7 @@ from caseflow.plans.common import Tables, daily_run_time, new_warehouse
 from caseflow.schemas import (CASE_COLUMNS, CASE_TYPES, LANDED_CASE_COLUMNS, LANDED_SURVEY_COLUMNS,
                               SURVEY_COLUMNS, SURVEY_TYPES)
 from caseflow.sources.keyed import KeyedTable
+from caseflow.sources.landed import LandedTable
 from caseflow.sources.tables import Warehouse
 
 CASE_DAILY, CASE_REALTIME = "case_daily", "case_realtime"
@@ -29,7 +30,6 @@ SURVEY_DAILY, SURVEY_REALTIME = "survey_daily", "survey_realtime"
 CASE_KEY = ["case_no", "last_modified_timestamp"]
 SURVEY_KEY = ["survey_id", "case_no"]
 LANDING_KEYS = {CASE_DAILY: CASE_KEY, CASE_REALTIME: CASE_KEY, SURVEY_DAILY: SURVEY_KEY, SURVEY_REALTIME: SURVEY_KEY}
-LANDING_DATE = "landing_date"
 
 
 def case_file_rows(lines: DataFrame) -> tuple[DataFrame, DataFrame]:
@@ -48,15 +48,21 @@ def survey_file_rows(lines: DataFrame) -> tuple[DataFrame, DataFrame]:
     return accepted, rejected
 
 
-def landing_table(wh: Warehouse, table: str) -> KeyedTable:
-    """A landing table: last write per key, partitioned by landing date."""
-    return KeyedTable(wh.spark, LANDING_KEYS[table], wh.path(table), partition_by=LANDING_DATE)
+def columns_of(table: str) -> T.StructType:
+    """The columns of a landing table: those of its records and the landing time."""
+    columns, types = (CASE_COLUMNS, CASE_TYPES) if table.startswith("case") else (SURVEY_COLUMNS, SURVEY_TYPES)
+    return T.StructType([T.StructField(c, types[c]) for c in columns] + [T.StructField("row_insertion_dttm", T.TimestampType())])
+
+
+def landing_table(wh: Warehouse, table: str) -> LandedTable:
+    """A landing table of the warehouse, which files, streams and recovered records share."""
+    return LandedTable(wh.spark, wh.path(table), LANDING_KEYS[table], columns_of(table))
 
 
 def land(wh: Warehouse, table: str, rows: DataFrame, as_of: dt.datetime) -> None:
     """Write rows (one per key) stamped ``as_of``, except those the table already shows."""
-    landing_table(wh, table).write_changes(rows, {
-        "row_insertion_dttm": ts_lit(as_of), LANDING_DATE: F.lit(as_of.date())})
+    store = landing_table(wh, table)
+    store.write(store.changes(rows).withColumn("row_insertion_dttm", ts_lit(as_of)))
 
 
 def set_aside(wh: Warehouse, table: str, key: list[str], rejected: DataFrame, as_of: dt.datetime) -> None:
@@ -65,17 +71,9 @@ def set_aside(wh: Warehouse, table: str, key: list[str], rejected: DataFrame, as
         rejected.distinct(), {"quarantined_at": ts_lit(as_of)})
 
 
-def read_landed(wh: Warehouse, table: str, since: dt.datetime | None = None) -> DataFrame:
-    """A landing table's rows, one per key; with ``since`` only partitions of that date
-    and later are read."""
-    columns, types = (CASE_COLUMNS, CASE_TYPES) if table.startswith("case") else (SURVEY_COLUMNS, SURVEY_TYPES)
-    store = landing_table(wh, table)
-    if not store.written():
-        schema = T.StructType([T.StructField(c, types[c]) for c in columns]
-                              + [T.StructField("row_insertion_dttm", T.TimestampType())])
-        return wh.spark.createDataFrame([], schema)
-    where = None if since is None else F.col(LANDING_DATE) >= F.lit(since.date())
-    return store.read(where).select(*columns, "row_insertion_dttm")
+def read_landed(wh: Warehouse, table: str) -> DataFrame:
+    """A landing table's rows, one per key."""
+    return landing_table(wh, table).read()
 
 
 def land_files(wh: Warehouse, table: str, accepted: DataFrame, rejected: DataFrame, as_of: dt.datetime) -> DataFrame:

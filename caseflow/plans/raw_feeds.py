@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import datetime as dt
+from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -11,7 +12,7 @@ from caseflow.operators.cases import combine_feeds
 from caseflow.operators.dedupe import latest_per_key
 from caseflow.plans import landing as L
 from caseflow.plans.common import Tables, daily_run_time, new_warehouse
-from caseflow.plans.facts import FACT_CASE, FACT_SURVEY, advance_marks, read_marks, run_case_load, run_survey_load
+from caseflow.plans.facts import FACT_CASE, FACT_SURVEY, store_cases, store_surveys
 from caseflow.plans.kpi import run_kpis
 from caseflow.plans.wide import dims_of, run_wide_load
 from caseflow.schemas import CASE_COLUMNS, CASE_VERSION_KEY, SURVEY_COLUMNS
@@ -35,20 +36,43 @@ def land_feeds(wh: Warehouse, lines: DataFrame, messages: DataFrame, as_of: dt.d
     L.set_aside(wh, "topic", OFFSET, M.message_rejects(messages), as_of)
 
 
-def landed_feeds(wh: Warehouse, fact: str, daily: str, realtime: str) -> DataFrame:
-    """Landed rows of both feeds that a fact load may still have to read: each feed's
-    partitions from the date of its mark on."""
-    marks = read_marks(wh, fact)
-    return combine_feeds(L.read_landed(wh, daily, marks["daily"]), L.read_landed(wh, realtime, marks["realtime"]))
+def _new_in(wh: Warehouse, fact: str, feeds: dict[str, str]) -> tuple[DataFrame, Callable[[], None]]:
+    """Rows that landed in either feed since the last load of ``fact``, and what marks them as loaded."""
+    tables = {feed: L.landing_table(wh, name) for feed, name in feeds.items()}
+    found = {feed: table.unread(fact) for feed, table in tables.items()}
+
+    def mark() -> None:
+        for feed, table in tables.items():
+            table.mark_read(fact, found[feed][1])
+
+    return combine_feeds(found["daily"][0], found["realtime"][0]), mark
+
+
+def load_landed_cases(wh: Warehouse, dims: dict[str, DataFrame], as_of: dt.datetime) -> DataFrame:
+    """Store the case versions that files and streams have landed since the last load.
+
+    Versions with a broken reference are set aside. Each feed is marked after the data is
+    written; what lands during a load is left to the next one. Returns the fact table.
+    """
+    rows, mark = _new_in(wh, FACT_CASE, {"daily": L.CASE_DAILY, "realtime": L.CASE_REALTIME})
+    load = store_cases(wh, rows, dims, as_of)
+    L.set_aside(wh, FACT_CASE, CASE_VERSION_KEY, load.orphans, as_of)
+    mark()
+    return load.stored
+
+
+def load_landed_surveys(wh: Warehouse, as_of: dt.datetime) -> DataFrame:
+    """Store the surveys that files and streams have landed since the last load."""
+    rows, mark = _new_in(wh, FACT_SURVEY, {"daily": L.SURVEY_DAILY, "realtime": L.SURVEY_REALTIME})
+    load = store_surveys(wh, rows, as_of)
+    mark()
+    return load.stored
 
 
 def load_feeds(wh: Warehouse, t: Tables, as_of: dt.datetime) -> DataFrame:
     """Load facts from the landing tables, then the wide table; returns the wide table."""
-    cases = run_case_load(wh, landed_feeds(wh, FACT_CASE, L.CASE_DAILY, L.CASE_REALTIME), t.fact_dimensions(),
-                          as_of, stop_before_marks=True)
-    L.set_aside(wh, FACT_CASE, CASE_VERSION_KEY, cases.orphans, as_of)
-    advance_marks(wh, FACT_CASE, cases.marks)
-    run_survey_load(wh, landed_feeds(wh, FACT_SURVEY, L.SURVEY_DAILY, L.SURVEY_REALTIME), as_of)
+    load_landed_cases(wh, t.fact_dimensions(), as_of)
+    load_landed_surveys(wh, as_of)
     return run_wide_load(wh, dims_of(t))
 
 

@@ -2,27 +2,26 @@
 
 Each micro-batch is parsed with the same expressions as the batch parser,
 stamped with the batch's processing time, and written to the real-time landing
-table keyed by case version (cases) or by response (surveys), where a later
-write replaces an earlier one. Bad messages and rejected objects are kept in a
-quarantine table. Writes replace the batch's own partition, so a batch replayed
-after a failure rewrites exactly the same rows: together with the checkpoint
-this makes the landing exactly-once.
+table, the one that recovered records land in and fact loads read from. A later
+write of a case version or response replaces an earlier one. Bad messages and
+rejected objects are kept in a quarantine table. A batch's write is named after
+its number, so a batch replayed after a failure adds nothing: together with the
+checkpoint this makes the landing exactly-once.
 """
 
 from __future__ import annotations
 
+import hashlib
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 
 from caseflow.functions import messages as M
-from caseflow.operators.dedupe import latest_per_key
-from caseflow.schemas import CASE_COLUMNS, CASE_TOPIC, CASE_TYPES, SURVEY_COLUMNS, SURVEY_TOPIC, SURVEY_TYPES
-from caseflow.sources.tables import read_if_written
+from caseflow.plans.landing import CASE_KEY, CASE_REALTIME, SURVEY_KEY, SURVEY_REALTIME, columns_of
+from caseflow.schemas import CASE_COLUMNS, CASE_TOPIC, SURVEY_COLUMNS, SURVEY_TOPIC
+from caseflow.sources.landed import LandedTable
 
 BATCH = "batch_id"
-CASE_KEY = ["case_no", "last_modified_timestamp"]
-SURVEY_KEY = ["survey_id", "case_no"]
 # Micro-batch interval of the landing and KPI streams.
 TRIGGER_INTERVAL = "15 seconds"
 
@@ -33,15 +32,15 @@ def write_batch(df: DataFrame, path: str, batch_id: int) -> None:
        .option("partitionOverwriteMode", "dynamic").partitionBy(BATCH).parquet(path))
 
 
-def read_latest(spark: SparkSession, path: str, key: list[str], columns: list[str]) -> DataFrame:
-    """The landing table as its keyed store shows it: the last batch's row per key, with
-    ``columns`` and the landing time. A table that got no batch yet has no rows."""
-    schema = T.StructType([T.StructField(c, {**CASE_TYPES, **SURVEY_TYPES}[c]) for c in columns]
-                          + [T.StructField("row_insertion_dttm", T.TimestampType()), T.StructField(BATCH, T.LongType())])
-    raw = read_if_written(spark, "parquet", path)
-    if raw is None:
-        return spark.createDataFrame([], schema).drop(BATCH)
-    return latest_per_key(raw.select(*schema.fieldNames()), key, [BATCH]).drop(BATCH)
+def landed_table(spark: SparkSession, path: str, key: list[str]) -> LandedTable:
+    """The landing table at ``path``: of surveys if their key is given, else of cases."""
+    return LandedTable(spark, path, key, columns_of(SURVEY_REALTIME if key == SURVEY_KEY else CASE_REALTIME))
+
+
+def _write_once(rows: DataFrame, path: str, key: list[str], checkpoint: str, batch_id: int) -> None:
+    """Write a micro-batch under the name of its stream and its number."""
+    stream = hashlib.md5(checkpoint.encode()).hexdigest()[:12]
+    landed_table(rows.sparkSession, path, key).write(rows, f"{stream}-{batch_id:012d}")
 
 
 def _trigger(writer, trigger: str | None, available_now: bool):
@@ -68,7 +67,7 @@ def start_case_landing(messages: DataFrame, landing: str, quarantine: str, check
         try:
             cases = M.parse_case_messages(batch, carry=["_batch_ts"])
             rows = cases.select(*CASE_COLUMNS, F.col("_batch_ts").alias("row_insertion_dttm"))
-            write_batch(rows, landing, batch_id)
+            _write_once(rows, landing, CASE_KEY, checkpoint, batch_id)
             write_batch(M.message_rejects(batch.where(F.col("topic") == CASE_TOPIC)), quarantine, batch_id)
         finally:
             batch.unpersist()
@@ -85,7 +84,7 @@ def start_survey_landing(messages: DataFrame, landing: str, quarantine: str, che
         try:
             surveys = M.parse_survey_messages(batch, carry=["_batch_ts"])
             rows = surveys.select(*SURVEY_COLUMNS, F.col("_batch_ts").alias("row_insertion_dttm"))
-            write_batch(rows, landing, batch_id)
+            _write_once(rows, landing, SURVEY_KEY, checkpoint, batch_id)
             write_batch(M.message_rejects(batch.where(F.col("topic") == SURVEY_TOPIC)), quarantine, batch_id)
         finally:
             batch.unpersist()

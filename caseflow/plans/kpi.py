@@ -37,7 +37,7 @@ def _store(wh: Warehouse, name: str) -> KeyedTable:
 def write_kpi_row(wh: Warehouse, name: str, row: DataFrame, as_of: dt.datetime) -> DataFrame:
     """Write a KPI row keyed by ``ts`` and return it as stored."""
     store = _store(wh, name)
-    store.write(row.coalesce(1))
+    store.write_changes(row.coalesce(1), {})  # a run repeated with the same result adds no row
     return store.read(F.col("ts") == ts_lit(as_of))
 
 

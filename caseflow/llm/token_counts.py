@@ -16,6 +16,7 @@ import json
 import os
 import unicodedata
 from array import array
+from collections import defaultdict
 from collections.abc import Iterator
 
 import numpy as np
@@ -59,7 +60,7 @@ class PrefixCounter:
         self.pieces, self.blank = regex.compile(PIECES).findall, regex.compile(r"\s*").match
         special = [regex.escape(t["content"]) for t in spec["added_tokens"]]
         self.special = regex.compile(f"({'|'.join(special)})").split if special else lambda text: [text]
-        self.compatible = functools.lru_cache(maxsize=500_000)(self._compatible)
+        self.beside: defaultdict[str, dict[str, bool]] = defaultdict(dict)  # which tokens may follow a token
         self.known: dict[str, bytes] = {}
 
     def _edge(self, token: str, side: int) -> list[tuple[str, float]]:
@@ -89,8 +90,9 @@ class PrefixCounter:
 
         Neighbours share their first letters, and with them the states of those prefixes.
         """
-        inner, final, compatible = self.inner, self.final, self.compatible
-        before, last, count, whole = "", [""], [0], [0]  # last token and count without a word end; count with one
+        inner, final, beside, compatible = self.inner, self.final, self.beside, self._compatible
+        # Of each prefix: its last token and count without a word end, what may follow that token, and the count with a word end.
+        before, last, count, follow, whole = "", [""], [0], [{}], [0]
         for word in words:
             plain = word.isascii() and word.isprintable()  # such letters stand for themselves
             symbols = word if plain else "".join([self.letters[b] for b in word.encode()])
@@ -99,23 +101,32 @@ class PrefixCounter:
                 if a != b:
                     break
                 same += 1
-            del last[same + 1:], count[same + 1:], whole[same + 1:]
+            del last[same + 1:], count[same + 1:], follow[same + 1:], whole[same + 1:]
             for end in range(same + 1, len(symbols) + 1):
                 open_end = closed_end = None
                 for start in range(end - 1, -1, -1):  # most tokens are short
                     token = symbols[start:end]
-                    if open_end is None and token in inner and (not start or compatible(last[start], token)):
-                        open_end = token
-                        n = count[start] + 1
-                        if closed_end is not None:
-                            break
-                    if closed_end is None and token in final and (not start or compatible(last[start], final[token])):
-                        closed_end = count[start] + 1
-                        if open_end is not None:
-                            break
+                    if open_end is None and token in inner:
+                        fits = follow[start].get(token) if start else True
+                        if fits is None:
+                            fits = follow[start][token] = compatible(last[start], token)
+                        if fits:
+                            open_end, n = token, count[start] + 1
+                            if closed_end is not None:
+                                break
+                    if closed_end is None and token in final:
+                        token = final[token]
+                        fits = follow[start].get(token) if start else True
+                        if fits is None:
+                            fits = follow[start][token] = compatible(last[start], token)
+                        if fits:
+                            closed_end = count[start] + 1
+                            if open_end is not None:
+                                break
                 else:
                     raise ValueError(f"the vocabulary cannot spell {word!r}")
                 last.append(open_end)
+                follow.append(beside[open_end])
                 count.append(n)
                 whole.append(closed_end)
             before = symbols
@@ -161,6 +172,7 @@ class PrefixCounter:
         pieces = [[self.pieces(run.replace("Σ", "σ").lower()) for run in own] for own in runs]
         if len(self.known) > KNOWN_WORDS:
             self.known.clear()
+            self.beside.clear()
         self._learn({p for own in pieces for run in own for p in run if p not in self.known})
         return [self._chain(text, own, split) for text, own, split in zip(texts, runs, pieces)]
 

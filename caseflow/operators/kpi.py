@@ -48,6 +48,11 @@ def counts_by(df: DataFrame, labels: list[str], name: str) -> DataFrame:
     return df.groupBy(*labels).agg(F.count(F.lit(1)).alias(name))
 
 
+def _labelled(counts: DataFrame, label: str, separator: str) -> DataFrame:
+    """Counts ``n`` with their packed ``item``."""
+    return counts.select(count_label([F.col(label)], F.col("n"), [separator]).alias("item"), "n")
+
+
 def _fold(parts: list[tuple[str, DataFrame]], total_name: str, list_names: dict[str, str],
           as_of: dt.datetime) -> DataFrame:
     """Union tagged ``(kind, item, n)`` parts into one KPI row."""
@@ -63,13 +68,22 @@ def _fold(parts: list[tuple[str, DataFrame]], total_name: str, list_names: dict[
 
 
 def case_kpi_row(versions: DataFrame, lookup: DataFrame, as_of: dt.datetime,
-                 period: str, lookup_bound: DataFrame | None = None) -> DataFrame:
+                 period: str, lookup_bound: DataFrame | None = None, totals: DataFrame | None = None) -> DataFrame:
     """``all_cases, priority_wise_case_count, case_by_status, ts``.
 
     ``versions`` are fact versions with their time ``t``. Totals and priority
-    counts are all-time; status counts cover ``period_start < t <= as_of``.
+    counts are all-time; status counts cover ``period_start < t <= as_of``. With
+    ``totals``, all-time counts ``n`` by category and sub-category, ``versions``
+    need only hold those of the period.
     """
     lo = period_start(period, as_of)
+    if totals is not None:
+        counted = with_priority(totals, lookup, "left", lookup_bound).groupBy("priority").agg(F.sum("n").alias("n"))
+        recent = counts_by(versions.where(in_window("t", lo, as_of)), ["status"], "n")
+        return _fold([("total", counted.select(F.lit(None).cast("string").alias("item"), "n")),
+                      ("priority", _labelled(counted.where(F.col("priority").isNotNull()), "priority", ",")),
+                      ("status", _labelled(recent, "status", ":"))],
+                     "all_cases", {"priority": "priority_wise_case_count", "status": "case_by_status"}, as_of)
     base = (with_priority(versions.select("category", "sub_category", "status", "t"), lookup, "left",
                           lookup_bound)
             .select("priority", "status", in_window("t", lo, as_of).alias("_in")))
@@ -86,13 +100,19 @@ def case_kpi_row(versions: DataFrame, lookup: DataFrame, as_of: dt.datetime,
                  as_of)
 
 
-def survey_kpi_row(surveys: DataFrame, as_of: dt.datetime, period: str) -> DataFrame:
+def survey_kpi_row(surveys: DataFrame, as_of: dt.datetime, period: str, totals: DataFrame | None = None) -> DataFrame:
     """``total_survey, survey_resp_type_count, ts``.
 
     ``surveys`` are fact surveys with their time ``t``; the total counts every
-    row, sentiments cover ``period_start < t <= as_of``.
+    row, sentiments cover ``period_start < t <= as_of``. With ``totals``, the
+    all-time count ``n``, ``surveys`` need only hold those of the period.
     """
     lo = period_start(period, as_of)
+    if totals is not None:
+        recent = counts_by(surveys.where(in_window("t", lo, as_of)).select(sentiment().alias("sentiment")), ["sentiment"], "n")
+        return _fold([("total", totals.select(F.lit(None).cast("string").alias("item"), "n")),
+                      ("sentiment", _labelled(recent, "sentiment", ":"))],
+                     "total_survey", {"sentiment": "survey_resp_type_count"}, as_of)
     base = surveys.select(sentiment().alias("sentiment"), in_window("t", lo, as_of).alias("_in"))
     grouped = counts_by(base, ["sentiment", "_in"], "n")
     total = grouped.select(F.lit(None).cast("string").alias("item"), "n")

@@ -280,16 +280,17 @@ def fact_survey_rerun(spark: SparkSession, tables_dir: str, as_of=None, warehous
     return run_survey_load(wh, landed, run_at).stored.select(*FACT_SURVEY_COLUMNS)
 
 
-def stored_versions(wh: Warehouse, as_of: dt.datetime) -> DataFrame:
+def stored_versions(wh: Warehouse, as_of: dt.datetime, after: dt.datetime | None = None) -> DataFrame:
     """Case versions stored by ``as_of`` with their first landing time ``t``,
-    read from the fact table (already one row per version)."""
-    return (read_facts(wh, FACT_CASE).where(F.col("row_insertion_dttm") <= ts_lit(as_of))
+    read from the fact table (already one row per version). With ``after``, those stored
+    later, which include all landed later."""
+    return (read_facts(wh, FACT_CASE, after).where(F.col("row_insertion_dttm") <= ts_lit(as_of))
             .withColumnRenamed("landed_at", "t"))
 
 
-def stored_surveys(wh: Warehouse, as_of: dt.datetime) -> DataFrame:
-    """Surveys stored by ``as_of`` with the landing time ``t`` of their row."""
-    return (read_facts(wh, FACT_SURVEY).where(F.col("row_insertion_dttm") <= ts_lit(as_of))
+def stored_surveys(wh: Warehouse, as_of: dt.datetime, after: dt.datetime | None = None) -> DataFrame:
+    """Surveys stored by ``as_of`` (and later than ``after``) with the landing time ``t`` of their row."""
+    return (read_facts(wh, FACT_SURVEY, after).where(F.col("row_insertion_dttm") <= ts_lit(as_of))
             .withColumnRenamed("landed_at", "t"))
 
 

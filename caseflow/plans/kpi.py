@@ -22,7 +22,9 @@ from caseflow.functions.times import in_window, period_start, ts_lit
 from caseflow.operators import cases as case_ops
 from caseflow.operators.kpi import case_kpi_row, priority_lookup, survey_kpi_row, with_priority
 from caseflow.plans.common import Tables, new_warehouse, resolve_as_of
-from caseflow.plans.facts import fact_surveys_at, fact_versions_at, stored_surveys, stored_versions
+from caseflow.plans.facts import (FACT_CASE, FACT_SURVEY, fact_surveys_at, fact_versions_at, stored_surveys,
+                                  stored_versions)
+from caseflow.plans.totals import stored_totals
 from caseflow.sources.keyed import KeyedTable
 from caseflow.sources.tables import Warehouse
 
@@ -64,10 +66,12 @@ def run_kpis(wh: Warehouse, categories: DataFrame, priorities: DataFrame, period
              as_of: dt.datetime) -> tuple[DataFrame, DataFrame]:
     """The production KPI step: both rows from the stored fact tables of ``wh``
     (no landing history is re-read or de-duplicated), written to the period
-    tables and returned as stored."""
-    case_row = case_kpi_row(stored_versions(wh, as_of), priority_lookup(categories, priorities), as_of,
-                            period, categories)
-    survey_row = survey_kpi_row(stored_surveys(wh, as_of), as_of, period)
+    tables and returned as stored. All-time totals come from kept counts, so only
+    facts stored since the period's start or the last totals are read."""
+    start = period_start(period, as_of)
+    case_row = case_kpi_row(stored_versions(wh, as_of, start), priority_lookup(categories, priorities), as_of,
+                            period, categories, stored_totals(wh, FACT_CASE, as_of))
+    survey_row = survey_kpi_row(stored_surveys(wh, as_of, start), as_of, period, stored_totals(wh, FACT_SURVEY, as_of))
     return (write_kpi_row(wh, f"case_kpi_{period}", case_row, as_of),
             write_kpi_row(wh, f"survey_kpi_{period}", survey_row, as_of))
 

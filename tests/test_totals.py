@@ -4,7 +4,7 @@ import datetime as dt
 
 from caseflow.plans import facts, totals
 from caseflow.plans.common import Tables
-from caseflow.plans.kpi import case_kpi, run_kpis, survey_kpi
+from caseflow.plans.kpi import case_kpi, print_kpi, run_kpis, survey_kpi
 from caseflow.sources.tables import Warehouse
 from tests.helpers import CASE_SCHEMA, SURVEY_SCHEMA, case_row, rows_of, ts, write_dimensions, write_table
 
@@ -40,3 +40,8 @@ def test_each_fact_file_is_counted_once(spark, tables_dir, tmp_path):
 def test_no_facts_count_zero(spark, tmp_path):
     wh = Warehouse(spark, str(tmp_path / "warehouse"))
     assert totals.stored_totals(wh, facts.FACT_SURVEY, ts("2024-01-01 00:00:00")).count() == 0
+
+
+def test_kpi_rows_print_whole(spark, capsys):
+    print_kpi(spark.createDataFrame([(["Open:1"] * 40,)], "case_by_status array<string>"))
+    assert capsys.readouterr().out.count("Open:1") == 40

@@ -19,6 +19,14 @@ def documents(spark: SparkSession, tables_dir: str) -> DataFrame:
     return read_source(spark, tables_dir, "documents")
 
 
+def unused(name: str, docs: DataFrame) -> str:
+    """A column name starting with ``name`` that ``docs`` does not have, in upper or lower case."""
+    taken = {c.lower() for c in docs.columns}
+    while name.lower() in taken:
+        name += "_"
+    return name
+
+
 def fold(doc_id: str, folds: int) -> Column:
     """A document's fold: crc32 of its id as text, modulo ``folds`` (null for a null id)."""
     return F.crc32(F.col(doc_id).cast("string").cast("binary")) % folds

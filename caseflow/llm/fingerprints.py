@@ -21,14 +21,15 @@ from caseflow.llm.common import documents
 SHINGLE = 20       # bytes
 KEEP = 16          # one hash in so many is kept
 BITS = 36          # of a hash; those below 2 ** BITS / KEEP are kept and take 8 hex digits
+LIMIT = (1 << BITS) // KEEP
 SLAB = 1 << 20     # shingles hashed at a time
 
 
 def sketch(text: str | None) -> np.ndarray:
     """The text's kept shingle hashes, ascending and distinct.
 
-    A text shorter than a shingle is one shingle. If no hash is low enough, the lowest is
-    kept, so that only an empty or null text has an empty fingerprint.
+    A text shorter than a shingle is one shingle. If no hash is low enough, the lowest stands
+    in, so that only an empty or null text has an empty fingerprint. It is known by its value.
     """
     data = (text or "").encode("utf-8", "surrogatepass")
     if not data:
@@ -37,7 +38,7 @@ def sketch(text: str | None) -> np.ndarray:
     kept, lowest = [], None
     for at in range(0, len(data) - SHINGLE + 1, SLAB):
         h = _hashes(np.frombuffer(data, np.uint8, min(SLAB + SHINGLE - 1, len(data) - at), at))
-        kept.append(h[h < (1 << BITS) // KEEP])
+        kept.append(h[h < LIMIT])
         lowest = min(h.min(), lowest) if lowest is not None else h.min()
     found = np.unique(np.concatenate(kept))
     return found if len(found) else np.array([lowest], np.uint64)
@@ -66,13 +67,20 @@ def likeness(a: np.ndarray, b: np.ndarray) -> float:
 
 
 def containment(a: np.ndarray, b: np.ndarray) -> float:
-    """Estimated share of the first text's shingles that the second has; 1 for an empty first."""
-    return len(np.intersect1d(a, b, assume_unique=True)) / len(a) if len(a) else 1.0
+    """Estimated share of the first text's shingles that the second has; 1 for an empty first.
+
+    NaN where the first text is so short that only a stand-in was kept: a longer text drops
+    that hash even if it has the shingle, so nothing can be said."""
+    if not len(a):
+        return 1.0
+    kept = a[a < LIMIT]
+    return len(np.intersect1d(kept, b, assume_unique=True)) / len(kept) if len(kept) else float("nan")
 
 
 def merged(sketches: list[np.ndarray]) -> np.ndarray:
-    """The fingerprint of several texts together."""
-    return np.unique(np.concatenate([np.zeros(0, np.uint64), *sketches]))
+    """The fingerprint of several texts together; a stand-in stays only if nothing else was kept."""
+    found = np.unique(np.concatenate([np.zeros(0, np.uint64), *sketches]))
+    return found[found < LIMIT] if len(found) and found[0] < LIMIT else found[:1]
 
 
 def written(a: np.ndarray) -> str:

@@ -17,7 +17,7 @@ import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from caseflow.llm.common import documents, fold
+from caseflow.llm.common import documents, fold, unused
 
 DIMENSIONS = 1024
 SYMBOLS = 128        # a-z and the accented Latin letters have their own, other letters share the rest
@@ -134,8 +134,9 @@ def with_language(docs: DataFrame, prototypes: dict[str, np.ndarray], text: str
             score = np.where(known, np.clip(cosines.max(axis=1), 0, 1), 0).astype("float64")
             yield pd.DataFrame({"lang": names[best], "score": score})
 
-    return (docs.withColumn("_found", judge(F.col(text)))
-            .withColumns({"lang_pred": F.col("_found.lang"), "score": F.col("_found.score")}).drop("_found"))
+    found = unused("found", docs)
+    return (docs.withColumn(found, judge(F.col(text)))
+            .withColumns({"lang_pred": F.col(f"{found}.lang"), "score": F.col(f"{found}.score")}).drop(found))
 
 
 def predict_languages(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -25,7 +25,7 @@ import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from caseflow.llm.common import documents
+from caseflow.llm.common import documents, unused
 from caseflow.session import ensure_checkpoint_dir
 
 SHINGLE = 5        # words
@@ -276,14 +276,14 @@ def near_duplicate_classes(docs: DataFrame, least: float = SIMILARITY) -> DataFr
 
 def keep_one_of_each(docs: DataFrame, least: float = SIMILARITY) -> DataFrame:
     """``docs`` without near-duplicates: of each class the row with the least doc_id stays."""
-    rows = docs.withColumn("_id", _text_id("text"))
-    roots = _classes(rows.select(F.col("_id").alias("id"), F.coalesce("text", F.lit("")).alias("text")), least)
-    texts = rows.groupBy("_id").agg(F.min("doc_id").alias("first"))
-    kept = (texts.join(roots, texts["_id"] == roots["id"], "left")
-            .groupBy(F.coalesce("root", "_id").alias("root"))
-            .agg(F.min_by("_id", F.struct(F.col("first").isNull(), "first", "_id")).alias("_id")))
+    key = unused("text_id", docs)
+    rows = docs.withColumn(key, _text_id("text"))
+    roots = _classes(rows.select(F.col(key).alias("id"), F.coalesce("text", F.lit("")).alias("text")), least)
+    texts = rows.groupBy(F.col(key).alias("id")).agg(F.min("doc_id").alias("first"))
+    kept = (texts.join(roots, "id", "left").groupBy(F.coalesce("root", "id").alias("root"))
+            .agg(F.min_by("id", F.struct(F.col("first").isNull(), "first", "id")).alias(key)))
     row = F.struct(*(F.col(f"`{c}`") for c in docs.columns))
-    return (rows.join(kept.select("_id"), "_id", "left_semi").groupBy("_id")
+    return (rows.join(kept.select(key), key, "left_semi").groupBy(key)
             .agg(F.min_by(row, F.struct(F.col("doc_id").isNull(), "doc_id")).alias("row")).select("row.*"))
 
 

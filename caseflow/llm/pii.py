@@ -16,7 +16,7 @@ import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from caseflow.llm.common import documents
+from caseflow.llm.common import documents, unused
 
 KINDS = ("email", "ip", "card", "phone")
 LOCAL = frozenset("ABCDEFGHIJKLMNOPQRSTUVWXYZabcdefghijklmnopqrstuvwxyz0123456789._%+-")
@@ -50,6 +50,13 @@ NUMBER_RUN = re.compile(rf"(?:{NUMBER}|[0-9]++)(?:{BETWEEN}(?:{NUMBER}|[0-9]++))
 BRACKETED = re.compile(rf" ?[\[({{<] ?(?:(?P<at>{AT}|@)|{DOT}|\.) ?[\])}}>] ?", re.I)
 SPOKEN = re.compile(rf"(?<=[A-Za-z0-9]) (?P<at>{AT}) (?=[A-Za-z0-9-]+(?: {DOT} |\.)[A-Za-z0-9-])"
                     rf"|(?<=[A-Za-z0-9]) {DOT} (?=[A-Za-z0-9])", re.I)
+# "at" is mostly an ordinary word. It is the sign where a spelled dot and an ending follow, or
+# where a word such as "mail" or "ask" stands before the name and a written domain follows.
+COMMON = "in|is|it|on|of|or|to|we|as|at|an|am|and|the|for|that|this|but|was|so|no|he|she|they|you|me|us|him|her|them|more|der|die|das|und|ist|de|la|el|en|et|es|un|que"
+SPELLED_DOMAIN = re.compile(rf"(?:[a-z0-9-]+(?: (?:dot|punkt|punto) |\.))*[a-z0-9-]+ (?:dot|punkt|punto) (?!(?:{COMMON})\b)[a-z]{{2,}}\b", re.I)
+WRITTEN_DOMAIN = re.compile(r"(?:[a-z0-9-]+\.)+[a-z]{2,}\b", re.I)
+ADDRESSED = re.compile(rf"\b(?:e-?mails?|mailto|write|contact|ask|reach|address|adresse|schreib\w*|correo|courriel)"
+                       rf"(?: is| to| an| a| à|:)* (?!(?:{COMMON}) ?$)[a-z0-9._%+-]+$", re.I)
 DOT_WORDS = ("dot", "punkt", "point", "punto")
 # Cheap signs, in lower-case text, that a transducer may have something to do.
 HINT_AT = re.compile(rf" {AT} [a-z0-9-]+\.[a-z0-9-]")
@@ -135,9 +142,8 @@ def disguised_spans(text: str, plain: dict[str, list[Span]]) -> dict[str, list[S
         if figures:
             _write_digits(seen)
         if spoken or odd:
-            sign = lambda m: "@" if m["at"] else "."
-            seen.rewrite(BRACKETED, sign)
-            seen.rewrite(SPOKEN, sign)
+            seen.rewrite(BRACKETED, lambda m: "@" if m["at"] else ".")
+            seen.rewrite(SPOKEN, _spoken_sign)
         if seen.text == text:
             continue
         for kind, spans in plain_spans(seen.text).items():
@@ -147,6 +153,15 @@ def disguised_spans(text: str, plain: dict[str, list[Span]]) -> dict[str, list[S
     return found
 
 
+def _spoken_sign(m: re.Match) -> str:
+    """The sign that a spoken "at" or "dot" stands for, or the word itself."""
+    if not m["at"]:
+        return "."
+    before = m.string[max(0, m.start() - 100): m.start()]
+    meant = SPELLED_DOMAIN.match(m.string, m.end()) or WRITTEN_DOMAIN.match(m.string, m.end()) and ADDRESSED.search(before)
+    return "@" if meant else m[0]
+
+
 def _write_digits(seen: Mapped) -> None:
     """Spelled digits beside another digit become figures, without what stood between them."""
     text, parts, start, end, at = seen.text, [], [], [], 0
@@ -205,8 +220,9 @@ def with_identifiers(docs: DataFrame, text: str = "text") -> DataFrame:
         for texts in batches:
             yield pd.DataFrame([find(t) for t in texts], columns=["plain", "every"], dtype=object)
 
-    return (docs.withColumn("_found", search(F.col(text)))
-            .withColumns({"plain_spans": F.col("_found.plain"), "spans": F.col("_found.every")}).drop("_found"))
+    found = unused("found", docs)
+    return (docs.withColumn(found, search(F.col(text)))
+            .withColumns({"plain_spans": F.col(f"{found}.plain"), "spans": F.col(f"{found}.every")}).drop(found))
 
 
 def mask(docs: DataFrame, text: str = "text") -> DataFrame:

@@ -22,7 +22,6 @@ from caseflow.sources.tables import read_source
 WIDTH = 6          # bytes under a filter; even, as bytes are looked up in pairs
 CHUNK = 512        # filter positions pooled together; neighbouring chunks share WIDTH - 1 bytes
 TRAIN_ROWS = 4000  # labelled documents used to fit the network
-TRAIN_CHUNKS = 6   # evenly spaced chunks of each of those documents
 ACCEPT = 0.3       # documents scoring less are judged poor
 SLAB = 1 << 18     # bytes convolved at a time
 
@@ -149,23 +148,26 @@ def fit(sample: list[tuple[str, int]], filters: int = 8, epochs: int = 16, seed:
 
 
 def _training_chunks(texts: list[str]) -> tuple[np.ndarray, np.ndarray]:
-    """Evenly spaced chunks of each text, zero-padded to one length, and their text's number."""
+    """All chunks of each text, zero-padded to one length, and their text's number."""
     width, out, rows = CHUNK + WIDTH - 1, [], []
     for row, text in enumerate(texts):
         data = text.encode("utf-8", "replace")
-        every = range(0, max(1, len(data) - WIDTH + 1), CHUNK)
-        for k in np.unique(np.linspace(0, len(every) - 1, min(TRAIN_CHUNKS, len(every))).round().astype(int)):
-            out.append(data[every[k]: every[k] + width].ljust(width, b"\0"))
+        for at in range(0, max(1, len(data) - WIDTH + 1), CHUNK):
+            out.append(data[at: at + width].ljust(width, b"\0"))
             rows.append(row)
     return np.frombuffer(b"".join(out), np.uint8).reshape(-1, width), np.array(rows)
 
 
 def _gradients(net: ByteNet, chunks: np.ndarray, rows: np.ndarray, labels: np.ndarray, weight: np.ndarray) -> dict:
     n = len(chunks)
-    total = sum(table[chunks[:, 2 * k: 2 * k + CHUNK].astype(np.uint16) << 8 | chunks[:, 2 * k + 1: 2 * k + 1 + CHUNK]]
-                for k, table in enumerate(net.pairs()))
-    best = total.argmax(axis=1)
-    peaks = np.take_along_axis(total, best[:, None], axis=1)[:, 0] + net.bias
+    tables, best, peaks = net.pairs(), [], []
+    for at in range(0, n, 256):  # long texts have many chunks
+        some = chunks[at: at + 256]
+        total = sum(table[some[:, 2 * k: 2 * k + CHUNK].astype(np.uint16) << 8 | some[:, 2 * k + 1: 2 * k + 1 + CHUNK]]
+                    for k, table in enumerate(tables))
+        best.append(total.argmax(axis=1))
+        peaks.append(np.take_along_axis(total, best[-1][:, None], axis=1)[:, 0])
+    best, peaks = np.concatenate(best), np.concatenate(peaks) + net.bias
     live = peaks > 0
     peaks = np.maximum(peaks, 0)
     features = _summary(peaks, rows)

@@ -44,6 +44,9 @@ def arc_records(content: bytes) -> Iterator[tuple[dict[str, str], bytes]]:
         if line.startswith(b"filedesc:"):
             fields = ARC_FIELDS[int(body.split(None, 1)[0])]
             continue
+        if len(values) > len(fields):  # old crawlers left blanks in addresses; all other fields have none
+            extra = len(values) - len(fields) + 1
+            values = [" ".join(values[:extra]), *values[extra:]]
         if len(values) != len(fields):
             raise ValueError(f"an ARC header line has {len(values)} fields instead of {len(fields)}: {line[:200]!r}")
         yield dict(zip(fields, values)) | {"place": str(at)}, body
@@ -118,7 +121,7 @@ def convert(spark: SparkSession, source: str, target: str, id_header: str) -> No
     record = F.concat(
         F.lit("WARC/1.1\r\n"), line("WARC-Type", F.when(F.col("revisit"), "revisit").otherwise("response")),
         line("WARC-Record-ID", _identifier("place")), line("WARC-Date", date),
-        line("WARC-Target-URI", F.col("url")), line("WARC-IP-Address", F.col("ip")),
+        line("WARC-Target-URI", F.replace("url", F.lit(" "), F.lit("%20"))), line("WARC-IP-Address", F.col("ip")),
         line("WARC-Payload-Digest", F.concat(F.lit("sha256:"), "digest")),
         F.when(F.col("revisit"), F.concat(line("WARC-Profile", F.lit(PROFILE)), line("WARC-Refers-To", _identifier("original"))))
         .otherwise(""),

@@ -170,12 +170,49 @@ def test_plain_identifiers_equal_the_patterns():
     ("call +49 170 five five five one two three now", "phone:5:41", "call [PHONE] now"),
     ("card 4111 1111 1111 one one one one, thanks", "card:5:35", "card [CARD], thanks"),
     ("４１１１ 1111 1111 1111", "card:0:19", "[CARD]"), ("we met at noon on the dot", "", "we met at noon on the dot"),
+    ("starts at 9.30 pm", "", "starts at 9.30 pm"), ("born at 3.5 kg", "", "born at 3.5 kg"),
+    ("Read more at nytimes.com", "", "Read more at nytimes.com"), ("contact us at nytimes.com", "", "contact us at nytimes.com"),
+    ("look at this point in time", "", "look at this point in time"), ("look at this dot in blue", "", "look at this dot in blue"),
+    ("e-mail: jo at web.org", "email:8:21", "e-mail: [EMAIL]"), ("jo at mail dot web dot org", "email:0:26", "[EMAIL]"),
     (None, "", None), ("", "", ""),
 ])
 def test_disguised_identifiers(text, spans, masked):
     assert pii.find(text) == ("", spans) and pii.masked(text) == masked
 
 
+def test_cards_and_phones_equal_the_patterns():
+    rng = random.Random(15)
+    card, phone = re.compile(r"[0-9]([\x20-]?[0-9])+"), re.compile(r"\+[0-9][\x20().0-9-]+[0-9]")
+
+    def luhn(digits):
+        doubled = [sum(divmod(2 * int(d), 10)) if k % 2 else int(d) for k, d in enumerate(digits[::-1])]
+        return sum(doubled) % 10 == 0
+
+    cards = phones = 0
+    for _ in range(5000):  # made-up numbers
+        t = "".join(rng.choice("0123456789" * 3 + " -+(.x") for _ in range(rng.randint(8, 60)))
+        spans, digits = pii.plain_spans(t), lambda m: re.sub("[^0-9]", "", m[0])
+        assert spans["card"] == [m.span() for m in card.finditer(t) if 13 <= len(digits(m)) <= 19 and luhn(digits(m))]
+        assert spans["phone"] == [m.span() for m in phone.finditer(t) if 9 <= len(digits(m)) <= 15]
+        cards, phones = cards + len(spans["card"]), phones + len(spans["phone"])
+    assert cards > 50 and phones > 50
+
+
+def test_merged_fingerprints_equal_those_of_all_texts():
+    rng = random.Random(16)
+    limit, shares = fingerprints.LIMIT, []
+    for _ in range(300):
+        texts = [prose(rng, rng.randint(1, 12)) for _ in range(3)]
+        parts = [fingerprints.sketch(t) for t in texts]
+        kept = np.unique(np.concatenate([p[p < limit] for p in parts]))
+        merged = fingerprints.merged(parts)
+        assert merged.tolist() == (kept.tolist() or [min(p[0] for p in parts)])
+        whole = fingerprints.sketch(" ".join(texts))
+        if len(texts[0]) >= fingerprints.SHINGLE:  # a contained text is wholly contained, or too short to tell
+            shares.append(fingerprints.containment(parts[0], whole))
+    assert set(np.array(shares)[~np.isnan(shares)]) == {1.0}
+
+
 def test_shortcut_changes_no_result(monkeypatch):
     rng = random.Random(13)
     words = "jo web.org a-b.de at AT arroba chez dot punkt (at) [dot] . , one seven 5 41 plus +49".split()
@@ -220,7 +257,7 @@ def test_archives_of_both_versions(spark, tmp_path):
         out = f"filedesc://a.arc 0.0.0.0 20240101000000 text/plain{extra} {len(about)}\n{about}\n"
         for key, body in keys:
             block = "HTTP/1.1 200 OK\r\n" + (f"X-Id: {key}\r\n" if key else "") + f"\r\n{body}"
-            out += f"http://a.example/ 192.0.2.1 20240102030405 text/html{extra} {len(block)}\n{block}\n"
+            out += f"http://a.example/a b 192.0.2.1 20240102030405 text/html{extra} {len(block)}\n{block}\n"
         (source / f"part-0000{version}").write_text(out, newline="")
     warc.convert(spark, str(source), str(tmp_path / "warc"), "X-Id")
     rows = {r["key"]: r for r in warc.read_warc(spark, str(tmp_path / "warc"), "X-Id").collect()}

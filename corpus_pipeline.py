@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from caseflow.llm import bpe, decontamination, near_dedup, pii, quality
-from caseflow.llm.common import documents, small_batches
+from caseflow.llm.common import documents, small_batches, unused
 from caseflow.session import run_dir
 from caseflow.sources.tables import read_source
 
@@ -21,7 +21,8 @@ def accept_quality(spark: SparkSession, docs: DataFrame, tables_dir: str) -> Dat
     """Documents that the quality classifier accepts; it learns from the labelled ones."""
     small_batches(spark)
     net = quality.train(docs, read_source(spark, tables_dir, "labels"))
-    return quality.with_quality(docs, net, score="_quality").where(F.col("_quality") >= quality.ACCEPT).drop("_quality")
+    score = unused("quality", docs)
+    return quality.with_quality(docs, net, score=score).where(F.col(score) >= quality.ACCEPT).drop(score)
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:

@@ -116,12 +116,14 @@ class ZFastTrie:
 
 def _paths(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
     """Chain the digests of sorted turns. A conversation that crosses a batch goes on in a
-    further row, from the place that it had reached."""
+    further row, from the place that it had reached, if it has further turns. Rows without a
+    turn come last of a conversation's, so that only its first row begins at the root."""
     conversation, place, depth = None, ROOT, 0
     for batch in batches:
         out = []
         for own, turns in batch.groupby("conv_id", sort=False):
-            if own != conversation:
+            begins = own != conversation
+            if begins:
                 conversation, place, depth = own, ROOT, 0
             path, words = [place], [0]
             for digest, n in zip(turns["digest"], turns["words"]):
@@ -129,7 +131,8 @@ def _paths(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
                     place = hashlib.blake2b(place + digest, digest_size=16).digest()
                     path.append(place)
                     words.append(int(n))
-            out.append((own, depth, path, words))
+            if begins or len(path) > 1:
+                out.append((own, depth, path, words))
             depth += len(path) - 1
         yield pd.DataFrame(out, columns=["conv_id", "start", "path", "words"])
 
@@ -205,7 +208,7 @@ def prefix_nodes(turns: DataFrame, conversations: DataFrame | None = None) -> Da
     if conversations is not None:
         rows = rows.unionByName(conversations.select(F.col("conv_id").cast("long").alias("conv_id")), allowMissingColumns=True)
     (rows.where(F.col("conv_id").isNotNull()).repartition("conv_id")
-     .sortWithinPartitions("conv_id", F.col("turn").asc_nulls_first(), "digest")
+     .sortWithinPartitions("conv_id", F.col("digest").isNull(), F.col("turn").asc_nulls_first(), "digest")
      .mapInPandas(_paths, "conv_id long, start long, path array<binary>, words array<int>")
      .write.parquet(f"{root}/paths"))
     paths = spark.read.schema("conv_id long, start long, path array<binary>, words array<int>").parquet(f"{root}/paths")

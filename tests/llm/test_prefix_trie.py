@@ -64,6 +64,16 @@ def test_a_conversation_longer_than_a_batch(spark):
         spark.conf.set("spark.sql.execution.arrow.maxRecordsPerBatch", size)
 
 
+def test_conversations_count_once_wherever_batches_end(spark):
+    turns = talks(random.Random(6), 60, [0, 1, 2, 3], ["a b", "ok"])
+    size = spark.conf.get("spark.sql.execution.arrow.maxRecordsPerBatch")
+    spark.conf.set("spark.sql.execution.arrow.maxRecordsPerBatch", "3")
+    try:
+        assert found(spark, turns, ids=[*range(62), 61, 61, 61]) == plain_nodes(turns, ids=range(62))
+    finally:
+        spark.conf.set("spark.sql.execution.arrow.maxRecordsPerBatch", size)
+
+
 def test_no_conversations(spark):
     assert found(spark, []) == []
 

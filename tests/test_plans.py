@@ -6,8 +6,11 @@ from pyspark.sql import functions as F
 
 from caseflow.functions.joins import has_at_most, small_side
 from caseflow.functions.times import ts_lit
+from caseflow.operators.wide import wide_rows
 from caseflow.plans import kpi, reports
 from caseflow.plans.common import Tables
+from caseflow.plans.wide import dims_of
+from tests.helpers import CASE_SCHEMA, SURVEY_SCHEMA, case_row, write_dimensions, write_table
 
 
 def plan(df) -> str:
@@ -63,3 +66,20 @@ def test_restrict_to_keys_filters_only_when_keys_are_few(spark, tmp_path):
     assert "BroadcastHashJoin" in plan(few)
     assert restrict_to_keys(big, keys, "case_no", max_keys=1).count() == 100
     assert Warehouse(spark, str(tmp_path / "none")).read("missing") is None
+
+
+def test_wide_rows_are_moved_without_the_columns_of_small_dimensions(spark, tables_dir):
+    write_dimensions(spark, tables_dir)
+    write_table(spark, tables_dir, "case_versions", [case_row(1, "Open", "2024-01-02 00:00:00", "2024-01-03 00:00:00")], CASE_SCHEMA)
+    write_table(spark, tables_dir, "survey_responses", [], SURVEY_SCHEMA)
+    t = Tables(spark, tables_dir)
+    rows = wide_rows(t["case_versions"], t["survey_responses"], dims_of(t), by_date=True)
+    nodes, moved = [rows._jdf.queryExecution().optimizedPlan()], []
+    while nodes:
+        node = nodes.pop()
+        children = node.children()
+        nodes += [children.apply(i) for i in range(children.size())]
+        if node.nodeName() == "RebalancePartitions":
+            moved.append(node.output().mkString(" "))
+    assert len(moved) == 1 and "_survey_id" in moved[0]
+    assert not any(c in moved[0] for c in ("product_department", "emp_email", "case_priority", "country_name"))

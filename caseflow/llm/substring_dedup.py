@@ -3,15 +3,18 @@
 Sorting every suffix of a large corpus is out of reach, and only suffixes whose first 100
 bytes occur twice matter. So the work is narrowed first. Every window of 100 bytes has an
 anchor, a short string in it chosen by its bytes alone, so that copies have the same anchor
-and a window whose anchor occurs once can't repeat. The surroundings of the other anchors
-are brought together by anchor, and the suffixes in them are sorted: to a
-shallow depth by multikey quicksort, and where they still agree by blind tries, which look
-at nothing but the bytes in which suffixes part.
+and a window whose anchor occurs once can't repeat. Neighbouring windows with one anchor
+form a stretch. Inside a copied passage whole stretches are equal; their digests show that,
+and all but the first are repeats. Only where an anchor has different stretches, as at the
+ends of a copy, is the text of one of each kind brought together and are the suffixes in it
+sorted: to a shallow depth by multikey quicksort, and where they still agree by blind tries,
+which look at nothing but the bytes in which suffixes part.
 """
 
 from __future__ import annotations
 
 from collections.abc import Iterator
+from hashlib import blake2b
 
 import numpy as np
 import pandas as pd
@@ -28,7 +31,8 @@ REACH = LENGTH - GRAM     # furthest an anchor lies behind the start of its wind
 BLOCK = 2_000_000         # bytes of text handled together
 SLAB = 1 << 18            # windows whose anchors are found together
 SHALLOW = 2               # words of eight bytes compared by the quicksort
-COMMON = 64               # blocks that share an anchor before its windows are spread
+COMMON = 50_000           # different stretches of an anchor before its windows are spread
+ONCE, REPEATED, COMPARED, SPREAD = range(4)  # what becomes of a stretch
 
 
 def anchors(data: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
@@ -136,96 +140,143 @@ def _windows(data: np.ndarray, ends: np.ndarray) -> tuple[np.ndarray, np.ndarray
     return starts[inside], place[inside], h[inside]
 
 
+def _stretches(data: np.ndarray, ids: np.ndarray, ends: np.ndarray, parts: int) -> pd.DataFrame:
+    """Runs of windows with one anchor, by the part of the anchor, then by text id and place."""
+    starts, place, h = _windows(data, ends)
+    at = np.flatnonzero(np.append(True, (place[1:] != place[:-1]) | (starts[1:] != starts[:-1] + 1))[:len(starts)])
+    found = pd.DataFrame({"part": (h[at] % np.uint64(parts)).astype(np.int64), "anchor": h[at] // np.uint64(parts),
+                          "id": ids[np.searchsorted(ends, starts[at], side="right")],
+                          "begin": starts[at], "count": np.diff(np.append(at, len(starts)))})
+    return found.iloc[np.lexsort((found["begin"], found["id"], found["part"]))]
+
+
+def _changes(*keys: np.ndarray) -> np.ndarray:
+    """True where a row differs from the one before it."""
+    return np.append(True, np.logical_or.reduce([k[1:] != k[:-1] for k in keys]))[:len(keys[0])]
+
+
 def _listed(parts: int):
-    """Each block's distinct anchors, one row for every part of the hash range."""
+    """Each block's stretches, one row for every part of the hash range: which ones the block
+    had before, and of the others the anchor with a digest of the text, and the text's id."""
+    import zstandard
+
     def listed(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
             for k in range(len(batch)):
-                data, _, ends = _opened(batch.iloc[k: k + 1])
-                _, place, h = _windows(data, ends)
-                first = np.append(True, place[1:] != place[:-1])[:len(place)]
-                found, times = np.unique(h[first], return_counts=True)
-                part = found % np.uint64(parts)
-                order = np.argsort(part, kind="stable")
-                used, at = np.unique(part[order], return_index=True)
-                yield pd.DataFrame({
-                    "part": used.astype(np.int64), "block": batch["block"].iloc[k],
-                    "data": [found[o].tobytes() + (times[o] > 1).tobytes() for o in np.split(order, at[1:])] if len(used) else []})
+                data, ids, ends = _opened(batch.iloc[k: k + 1])
+                found, text, out = _stretches(data, ids, ends, parts), data.tobytes(), []
+                begin = found["begin"].to_numpy()
+                end = begin + found["count"].to_numpy() + LENGTH - 1
+                digest = np.frombuffer(b"".join([blake2b(text[i:j], digest_size=12).digest()
+                                                 for i, j in zip(begin.tolist(), end.tolist())]), np.uint32).reshape(-1, 3)
+                high = found["anchor"].to_numpy() << np.uint64(32) | digest[:, 0]
+                low = digest[:, 1].astype(np.uint64) << np.uint64(32) | digest[:, 2]
+                part, owner = found["part"].to_numpy(), found["id"].to_numpy()
+                order = np.lexsort((low, high, part))
+                again = np.zeros(len(found), bool)
+                again[order[~_changes(part[order], high[order], low[order])]] = True
+                edges = np.append(np.flatnonzero(_changes(part)), len(part))
+                for i, j in zip(edges[:-1], edges[1:]):
+                    new = i + np.flatnonzero(~again[i:j])
+                    # Ids ascend, so their differences are small; their bytes are stored by weight.
+                    steps = np.diff(owner[new], prepend=0).view(np.uint8).reshape(-1, 8).T
+                    body = np.int64(j - i).tobytes() + again[i:j].tobytes() + steps.tobytes() + high[new].tobytes() + low[new].tobytes()
+                    out.append((int(part[i]), batch["block"].iloc[k], zstandard.compress(body, 3)))
+                yield pd.DataFrame(out, columns=["part", "block", "data"])
 
     return listed
 
 
-def _repeated(rows: pd.DataFrame) -> pd.DataFrame:
-    """Of the anchors in one part those that occur again: each block's, and which are common."""
-    hashes = [np.frombuffer(d, np.uint64, len(d) // 9) for d in rows["data"]]
-    again = [np.frombuffer(d, bool, len(d) // 9, len(d) // 9 * 8) for d in rows["data"]]
-    known, which, times = np.unique(np.concatenate(hashes), return_inverse=True, return_counts=True)
-    out, at = [], 0
-    for own, more in zip(hashes, again):
-        n = times[which[at: at + len(own)]]
-        at += len(own)
-        kept = (n > 1) | more
-        out.append(own[kept].tobytes() + (n[kept] >= COMMON).tobytes())
-    return pd.DataFrame({"block": rows["block"], "data": out})
+def _sorted_out(common: int):
+    """What becomes of every stretch in one part: it occurs once, or an equal one came before,
+    or it has to be compared with others around its anchor, as a whole or window by window."""
+    import zstandard
+
+    def sorted_out(rows: pd.DataFrame) -> pd.DataFrame:
+        rows = rows.sort_values("block")
+        again, ids, high, low = [], [], [], []
+        for data in rows["data"]:
+            data = zstandard.decompress(data)
+            size = int(np.frombuffer(data, np.int64, 1)[0])
+            again.append(np.frombuffer(data, bool, size, 8))
+            n = size - int(again[-1].sum())
+            steps = np.frombuffer(data, np.uint8, 8 * n, 8 + size).reshape(8, n).T
+            ids.append(np.cumsum(np.ascontiguousarray(steps).view(np.int64).ravel()))
+            high.append(np.frombuffer(data, np.uint64, n, 8 + size + 8 * n))
+            low.append(np.frombuffer(data, np.uint64, n, 8 + size + 16 * n))
+        sizes = [len(a) for a in again]
+        again, ids, high, low = map(np.concatenate, (again, ids, high, low))
+        order = np.lexsort((ids, low, high))  # equal ids stay in the order of blocks and places
+        high, low = high[order], low[order]
+        first, anchor = _changes(high, low), _changes(high >> np.uint64(32))
+        kinds = np.add.reduceat(first, np.flatnonzero(anchor), dtype=np.int64)[np.cumsum(anchor) - 1]
+        fate = np.empty(len(order), np.uint8)
+        fate[order] = np.select([~first, kinds == 1, kinds < common], [REPEATED, ONCE, COMPARED], SPREAD)
+        fates = np.full(len(again), REPEATED, np.uint8)
+        fates[~again] = fate
+        return pd.DataFrame({"block": rows["block"], "part": rows["part"],
+                             "data": [f.tobytes() for f in np.split(fates, np.cumsum(sizes)[:-1])]})
+
+    return sorted_out
 
 
 def _surroundings(parts: int):
-    """The stretches of a block whose windows may repeat, sent to the part of their anchor.
+    """The stretches of a block that have to be compared, sent to the part of their anchor,
+    and the spans already known to repeat.
 
-    Windows of a common anchor go to the part of their own first bytes instead, and only
-    the first of equal ones in the block goes as text; the others are already known to repeat.
+    Windows of an anchor with very many stretches go to the part of their own first bytes
+    instead, and only the first of equal ones in the block goes.
     """
     import zstandard
 
-    def packed(block, part, ids, starts, counts, texts, known):
-        sizes = np.array([len(starts), len(known)], np.int64)
-        body = (sizes.tobytes() + ids.tobytes() + starts.tobytes() + counts.tobytes() + known.tobytes() + texts)
-        return block, int(part), zstandard.compress(body, 3)
-
     def surroundings(texts: pd.DataFrame, answers: pd.DataFrame) -> pd.DataFrame:
         data, ids, ends = _opened(texts)
         block, out = texts["block"].iloc[0], []
-        hashes = np.concatenate([np.zeros(0, np.uint64), *(np.frombuffer(d, np.uint64, len(d) // 9) for d in answers["data"])])
-        common = np.concatenate([np.zeros(0, bool), *(np.frombuffer(d, bool, len(d) // 9, len(d) // 9 * 8) for d in answers["data"])])
-        order = np.argsort(hashes)
-        hashes, common = hashes[order], common[order]
-        starts, place, h = _windows(data, ends)
-        if not len(hashes) or not len(starts):
-            return pd.DataFrame(out, columns=["block", "part", "data"])
-        # Windows with one anchor follow each other, so anchors are looked up once.
-        new = np.append(True, (place[1:] != place[:-1]) | (starts[1:] != starts[:-1] + 1))
-        at, first = np.flatnonzero(new), h[new]
-        found = np.minimum(np.searchsorted(hashes, first), len(hashes) - 1)
-        hit = hashes[found] == first
-        size = np.diff(np.append(at, len(starts)))
-        whole = hit & ~common[found]
-        begin, count, key = starts[at[whole]], size[whole], first[whole]
-        spread = np.repeat(hit & common[found], size)
-        known = np.zeros(0, np.int64)
+        found = _stretches(data, ids, ends, parts)
+        fate = np.frombuffer(b"".join(answers.sort_values("part")["data"]), np.uint8)
+        part, begin, count = (found[c].to_numpy() for c in ("part", "begin", "count"))
+        known = _spans(begin[fate == REPEATED], count[fate == REPEATED])
+        spread = fate == SPREAD
         if spread.any():
-            single = starts[spread]
+            size = count[spread]
+            single = np.repeat(begin[spread] - np.cumsum(size) + size, size) + np.arange(size.sum())
             rank = np.lexsort((single, ids[np.searchsorted(ends, single, side="right")])).argsort()
-            alone = np.flatnonzero(first_places(data, single, rank) == rank)
-            known = np.delete(single, alone)
+            alone = first_places(data, single, rank) == rank
+            known = np.append(known, _spans(single[~alone], np.ones(np.count_nonzero(~alone), np.int64)), axis=1)
             single = single[alone]
             own = np.zeros(len(single), np.uint64)
             for k in range(0, 16):
                 own = own * np.uint64(0x9E3779B97F4A7C15) + data[single + k * 6]
-            begin, count = np.append(begin, single), np.append(count, np.ones(len(single), np.int64))
-            key = np.append(key, own ^ own >> np.uint64(31))
-        part = (key % np.uint64(parts)).astype(np.int64)
-        order = np.lexsort((key, part))
-        used, at = np.unique(part[order], return_index=True)
-        for k, (p, own) in enumerate(zip(used, np.split(order, at[1:]))):
-            b, n = begin[own], count[own]
-            out.append(packed(block, p, ids[np.searchsorted(ends, b, side="right")], b, n,
-                              b"".join([data[i: i + c + LENGTH - 1].tobytes() for i, c in zip(b.tolist(), n.tolist())]),
-                              known if k == 0 else known[:0]))
+            own ^= own >> np.uint64(31)
+        else:
+            single, own = np.zeros(0, np.int64), np.zeros(0, np.uint64)
+        whole = fate == COMPARED
+        part = np.append(part[whole], (own % np.uint64(parts)).astype(np.int64))
+        begin, count = np.append(begin[whole], single), np.append(count[whole], np.ones(len(single), np.int64))
+        if known.size and not len(part):  # the known spans still need a row
+            part, begin, count = np.array([block % parts]), np.zeros(1, np.int64), np.zeros(1, np.int64)
+        order = np.argsort(part, kind="stable")
+        edges = np.append(np.flatnonzero(_changes(part[order])), len(part))
+        for i, j in zip(edges[:-1], edges[1:]):
+            b, n = begin[order[i:j]], count[order[i:j]]
+            b, n = b[n > 0], n[n > 0]
+            body = [np.array([len(b), known.shape[1]], np.int64), ids[np.searchsorted(ends, b, side="right")], b, n, known]
+            text = [data[i: i + c + LENGTH - 1] for i, c in zip(b.tolist(), n.tolist())]
+            out.append((block, int(part[order[i]]), zstandard.compress(b"".join(a.tobytes() for a in body + text), 3)))
+            known = known[:, :0]
         return pd.DataFrame(out, columns=["block", "part", "data"])
 
     return surroundings
 
 
+def _spans(begin: np.ndarray, count: np.ndarray) -> np.ndarray:
+    """Starts and ends of the bytes that runs of windows cover; runs that follow each other are one."""
+    order = np.argsort(begin)
+    begin, end = begin[order], (begin + count)[order]
+    first = np.append(True, begin[1:] != end[:-1])[:len(begin)]
+    return np.array([begin[first], end[np.append(first[1:], True)[:len(begin)]] + LENGTH - 1])
+
+
 def _judged(rows: pd.DataFrame) -> pd.DataFrame:
     """Sort the suffixes of one part; tell each block which of its windows came before."""
     import zstandard
@@ -234,10 +285,10 @@ def _judged(rows: pd.DataFrame) -> pd.DataFrame:
     for number, data in enumerate(rows["data"]):
         data = zstandard.decompress(data)
         n, m = np.frombuffer(data, np.int64, 2)
-        numbers = np.frombuffer(data, np.int64, 3 * n + m, 16)
+        numbers = np.frombuffer(data, np.int64, 3 * n + 2 * m, 16)
         ids.append(numbers[:n]); begins.append(numbers[n: 2 * n]); counts.append(numbers[2 * n: 3 * n])
-        known.append(numbers[3 * n:])
-        texts.append(data[16 + 8 * (3 * n + m):])
+        known.append(numbers[3 * n:].reshape(2, m))
+        texts.append(data[16 + 8 * (3 * n + 2 * m):])
         blocks.append(np.full(n, number))
     ids, begin, count, block = map(np.concatenate, (ids, begins, counts, blocks))
     names = rows["block"].to_numpy()
@@ -252,10 +303,8 @@ def _judged(rows: pd.DataFrame) -> pd.DataFrame:
     edges = np.searchsorted(owner, np.arange(len(names) + 1))
     out = []
     for k in range(len(names)):
-        own = np.unique(np.append(where[edges[k]: edges[k + 1]], known[k]))
-        first = np.append(True, own[1:] != own[:-1] + 1)[:len(own)]
-        last = np.append(first[1:], True)[:len(own)]
-        out.append(own[first].tobytes() + (own[last] + LENGTH).tobytes())
+        own = where[edges[k]: edges[k + 1]]
+        out.append(np.append(_spans(own, np.ones(len(own), np.int64)), known[k], axis=1).tobytes())
     return pd.DataFrame({"block": names, "data": out})
 
 
@@ -289,9 +338,9 @@ def without_repeats(docs: DataFrame) -> DataFrame:
     parts = 4 * int(spark.conf.get("spark.sql.shuffle.partitions"))
     blocks = (docs.select("doc_id", F.coalesce("text", F.lit("")).alias("text"))
               .mapInPandas(_blocks, "block long, ids array<long>, lengths array<long>, data binary").checkpoint())
-    again = (blocks.mapInPandas(_listed(parts), "part long, block long, data binary")
-             .groupBy("part").applyInPandas(_repeated, "block long, data binary"))
-    marks = (blocks.groupBy("block").cogroup(again.groupBy("block"))
+    fates = (blocks.mapInPandas(_listed(parts), "part long, block long, data binary")
+             .groupBy("part").applyInPandas(_sorted_out(COMMON), "block long, part long, data binary"))
+    marks = (blocks.groupBy("block").cogroup(fates.groupBy("block"))
              .applyInPandas(_surroundings(parts), "block long, part long, data binary")
              .groupBy("part").applyInPandas(_judged, "block long, data binary"))
     return (blocks.groupBy("block").cogroup(marks.groupBy("block"))

@@ -6,7 +6,9 @@ import random
 import re
 
 import numpy as np
+import pandas as pd
 import pytest
+import zstandard
 
 from caseflow.llm import bpe, decontamination, fingerprints, near_dedup, pii, substring_dedup, warc
 
@@ -60,6 +62,27 @@ def test_repeated_substrings(spark):
     assert substring_dedup.without_repeats(frame(spark, texts).limit(0)).count() == 0
 
 
+def test_repeated_substrings_around_very_common_anchors(spark, monkeypatch):
+    monkeypatch.setattr(substring_dedup, "COMMON", 2)
+    rng = random.Random(8)
+    passage = prose(rng, 60)
+    texts = [f"{prose(rng, 5)} {passage[k:250 + k]} {prose(rng, 5)}" for k in range(40)] + ["-" * 400, passage]
+    found = substring_dedup.without_repeats(frame(spark, texts)).collect()
+    assert sorted((*r[:4], bytes(r[4])) for r in found) == sorted(without_seen_windows(enumerate(texts)))
+
+
+def test_text_inside_copies_is_not_sent_for_comparison():
+    rng = random.Random(9)
+    passage = prose(rng, 3000).encode()
+    texts = [prose(rng, 20).encode() + passage + prose(rng, 20).encode() for _ in range(4)]
+    blocks = pd.DataFrame({"block": range(4), "ids": [[k] for k in range(4)], "lengths": [[len(t)] for t in texts],
+                           "data": [zstandard.compress(t) for t in texts]})
+    listed = pd.concat(substring_dedup._listed(1)(iter([blocks])))
+    fates = substring_dedup._sorted_out(substring_dedup.COMMON)(listed)
+    sent = [substring_dedup._surroundings(1)(blocks[k: k + 1], fates[fates["block"] == k]) for k in range(4)]
+    assert sum(len(d) for d in pd.concat(sent)["data"]) < len(passage) / 4
+
+
 def test_suffixes_that_part_late(monkeypatch):
     rng = np.random.default_rng(6)
     texts = rng.integers(0, 2, 4000, np.uint8)

@@ -83,3 +83,19 @@ def test_wide_rows_are_moved_without_the_columns_of_small_dimensions(spark, tabl
             moved.append(node.output().mkString(" "))
     assert len(moved) == 1 and "_survey_id" in moved[0]
     assert not any(c in moved[0] for c in ("product_department", "emp_email", "case_priority", "country_name"))
+
+
+def test_the_row_of_a_key_carries_its_order_once(spark):
+    from caseflow.operators.dedupe import latest_per_key
+    rows = spark.createDataFrame([(1, 5, "a"), (1, 7, "b"), (2, None, "c")], "k long, moment long, v string")
+    latest = latest_per_key(rows, ["k"], ["moment"])
+    assert sorted(map(tuple, latest.collect())) == [(1, 7, "b"), (2, None, "c")]
+    packed = next(x for x in latest._jdf.queryExecution().optimizedPlan().toString().splitlines() if "max(" in x)
+    assert packed.count("moment#") == 1
+    assert sorted(map(tuple, latest_per_key(rows.select("k", "moment"), ["k"], ["moment"]).collect())) == [(1, 7), (2, None)]
+
+
+def test_stored_tables_are_compressed_with_zstd(spark, tmp_path):
+    from caseflow.sources.tables import Warehouse
+    Warehouse(spark, str(tmp_path)).append(spark.range(5), "numbers")
+    assert list((tmp_path / "numbers").glob("*.zstd.parquet"))

@@ -85,6 +85,18 @@ def test_wide_rows_are_moved_without_the_columns_of_small_dimensions(spark, tabl
     assert not any(c in moved[0] for c in ("product_department", "emp_email", "case_priority", "country_name"))
 
 
+def test_a_second_wide_load_looks_up_stored_versions_once(spark, tables_dir, monkeypatch):
+    from caseflow.plans import wide
+    write_dimensions(spark, tables_dir)
+    write_table(spark, tables_dir, "case_versions", [case_row(1, "Open", "2024-01-02 00:00:00", "2024-01-03 00:00:00")], CASE_SCHEMA)
+    write_table(spark, tables_dir, "survey_responses", [], SURVEY_SCHEMA)
+    used = []
+    monkeypatch.setattr(wide, "surveys_of_cases", lambda surveys, versions: used.append(versions) or surveys)
+    assert wide.case_wide_rerun(spark, tables_dir).count() == 1
+    assert len(used) == 2
+    assert "LeftAnti" not in used[1]._jdf.queryExecution().optimizedPlan().toString()
+
+
 def test_the_row_of_a_key_carries_its_order_once(spark):
     from caseflow.operators.dedupe import latest_per_key
     rows = spark.createDataFrame([(1, 5, "a"), (1, 7, "b"), (2, None, "c")], "k long, moment long, v string")

@@ -43,3 +43,16 @@ def test_survey_messages(spark):
     assert [(r["survey_id"], r["q1"], r["q2"], r["q3"], r["q5"]) for r in rows] == [
         ("S1", "8", "6", None, "1"), ("S3", "8", "6", "5", "1")]
     assert rows[0]["survey_timestamp"] is not None and rows[1]["survey_timestamp"] is None
+
+
+def test_each_object_is_parsed_once(spark):
+    rows = parse_case_messages(msgs(spark, ["[]"]))
+    plan = rows._jdf.queryExecution().optimizedPlan().toString()
+    assert plan.count("from_json(StructField(case_no") == 1
+
+
+def test_fields_lose_only_outer_quotes_and_the_line_end(spark):
+    from caseflow.functions.lines import fields
+    lines = ['"a"\t"b\tc"\t\t""\r', 'x\ry\t"', None]
+    rows = spark.createDataFrame([(x,) for x in lines], "line string").select(fields("line").alias("f")).collect()
+    assert [r["f"] for r in rows] == [["a", '"b', 'c"', None, None], ["x\ry", '"'], None]

@@ -80,6 +80,29 @@ def test_nightly_replay_equals_running_every_night(spark, tables_dir, tmp_path):
         assert rows_of(loop) == rows_of(replay), job.__name__
 
 
+def test_replay_follows_only_versions_with_broken_references(spark, tables_dir, tmp_path):
+    write_dimensions(spark, tables_dir)
+    day = "2024-01-0{} 0{}:00:00".format
+    write_table(spark, tables_dir, "case_versions", [
+        case_row(1, "Open", day(1, 1), day(1, 2)), case_row(1, "Open", day(1, 1), day(3, 2), "realtime"),
+        # Broken at first, right later that day: the day counts as broken, and the next one stores it.
+        case_row(2, "Open", day(1, 1), day(1, 2), product=99), case_row(2, "Open", day(1, 1), day(1, 3)),
+        case_row(2, "Open", day(1, 1), day(3, 4), "realtime"),
+        case_row(3, "Open", day(1, 1), day(1, 2), employee=9),
+        case_row(4, "Open", day(1, 1), day(1, 2)), case_row(4, "Open", day(1, 1), day(1, 3), product=99),
+    ], CASE_SCHEMA)
+    first, last = ts("2024-01-02 00:00:00"), ts("2024-01-05 00:00:00")
+    replayed = schedule.daily_incremental_fact_case(spark, tables_dir, first, last, warehouse=str(tmp_path / "replay"))
+    nightly = schedule.daily_incremental_fact_case(spark, tables_dir, first, last, "loop", str(tmp_path / "loop"))
+    assert rows_of(replayed) == rows_of(nightly)
+    assert sorted((r["case_no"], r["row_insertion_dttm"].day) for r in replayed.collect()) == [(1, 2), (2, 4), (4, 2)]
+
+    plan = schedule.replay_fact_case(Tables(spark, tables_dir), first, last)._jdf.queryExecution().optimizedPlan()
+    assert plan.nodeName() == "Union"
+    at_once = plan.children().apply(0).toString().splitlines()
+    assert sum("Aggregate [case_no" in line for line in at_once) == 1
+
+
 def test_first_survey_stored_wins_across_nights(spark, tables_dir, tmp_path):
     setup(spark, tables_dir)
     out = schedule.daily_incremental_fact_survey(spark, tables_dir, first="2024-01-02", last="2024-01-06",
